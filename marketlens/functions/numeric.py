@@ -17,10 +17,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Outer white space is any character up to U+0020, as the cast itself trims.
-_NUMBER_TEXT = (
-    r"^[\x00-\x20]*[+-]?("
-    r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|(?i:nan|inf|infinity)"
+# NaN takes no sign; infinities may carry one.  Letters are case-insensitive.
+NUMBER_TEXT_PATTERN = (
+    r"^[\x00-\x20]*("
+    r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+    r"|(?i:nan)"
     r")[\x00-\x20]*$"
 )
 
@@ -31,7 +32,7 @@ def _col(c: str | Column) -> Column:
 
 def is_number_text(c: str | Column) -> Column:
     """True when the text has the shape of a number the lenient cast accepts."""
-    return _col(c).rlike(_NUMBER_TEXT)
+    return _col(c).rlike(NUMBER_TEXT_PATTERN)
 
 
 def lenient_double(c: str | Column) -> Column:

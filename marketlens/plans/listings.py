@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
 from marketlens.operators import clean, patterns, profile as prof
+from marketlens.plans.duck import MEASURED_LISTINGS_SQL, finite_sql, lenient_double_sql
 from marketlens.tables import read_table
 
 
@@ -114,3 +115,124 @@ def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.invalid_measures(listings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating the expected result of the jobs above, over the stored
+# tables registered as views.  Used by the tests; never on a job's path.
+# ---------------------------------------------------------------------------
+
+COERCE_NUMERIC_SQL = MEASURED_LISTINGS_SQL
+
+COMPLETE_CASES_SQL = (
+    f"SELECT * FROM ({MEASURED_LISTINGS_SQL}) m WHERE rating_num IS NOT NULL "
+    "AND NOT isnan(rating_num) AND reviews_num IS NOT NULL AND NOT isnan(reviews_num)"
+)
+
+POSITIVE_VALUES_SQL = (
+    f"SELECT * FROM ({MEASURED_LISTINGS_SQL}) m WHERE rating_num IS NOT NULL AND rating_num > 0"
+)
+
+NON_EMPTY_DEVELOPER_SQL = (
+    "SELECT * FROM app_listings WHERE developer IS NOT NULL AND length(developer) > 0"
+)
+
+ROW_COUNT_SQL = "SELECT count(*)::BIGINT AS n FROM app_listings"
+
+COLUMN_COUNT_SQL = (
+    f"SELECT count(*)::INTEGER AS n FROM (DESCRIBE ({MEASURED_LISTINGS_SQL}))"
+)
+
+POSITIVE_RANGE_SQL = f"""
+SELECT coalesce(min(r), 0.0) AS min_rating, coalesce(max(r), 5.0) AS max_rating
+FROM (SELECT CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END AS r
+      FROM ({MEASURED_LISTINGS_SQL}) m)
+"""
+
+FILE_PROFILES_SQL = f"""
+WITH s AS (
+  SELECT file_id, count(*) AS rows,
+         min(CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END) AS mn,
+         max(CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END) AS mx
+  FROM ({MEASURED_LISTINGS_SQL}) m GROUP BY file_id)
+SELECT f.file_id,
+       CASE WHEN strpos(f.path, '.') > 0 THEN regexp_extract(f.path, '[^.]*$') ELSE f.path END AS file_type,
+       coalesce(s.rows, 0)::BIGINT AS rows, coalesce(s.mn, 0.0) AS min_rating,
+       coalesce(s.mx, 5.0) AS max_rating, f.size_bytes / 1048576.0 AS size_mb
+FROM source_files f LEFT JOIN s USING (file_id)
+"""
+
+DATASET_SIZE_SQL = """
+SELECT count(*)::BIGINT AS files, count(*) FILTER (WHERE size_bytes IS NULL)::BIGINT AS missing,
+       CASE WHEN count(*) FILTER (WHERE size_bytes IS NULL) = 0 THEN sum(size_bytes) / 1048576.0 END AS size_mb
+FROM source_files
+"""
+
+TOKENIZE_SQL = (
+    "SELECT app_id, scraped_at, developer, string_split(developer, ' ') AS tokens FROM app_listings"
+)
+
+# First occurrences kept in order.
+_DISTINCT_WORDS = (
+    "list_filter(string_split({c}, ' '), "
+    "lambda w, i: list_position(string_split({c}, ' '), w) = i)"
+)
+
+DISTINCT_ITEMS_SQL = (
+    "SELECT app_id, scraped_at, developer, "
+    + _DISTINCT_WORDS.format(c="developer") + " AS items FROM app_listings"
+)
+
+DEVELOPER_BASKETS_SQL = (
+    "SELECT app_id, scraped_at, " + _DISTINCT_WORDS.format(c="developer")
+    + " AS items FROM app_listings WHERE developer IS NOT NULL AND length(developer) > 0"
+)
+
+PRICING_BASKETS_SQL = (
+    "SELECT app_id, scraped_at, " + _DISTINCT_WORDS.format(c="pricing_hint")
+    + " AS items FROM app_listings WHERE pricing_hint IS NOT NULL"
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    f"SELECT app_id, scraped_at, [rating_num, reviews_num] AS features FROM ({COMPLETE_CASES_SQL}) c"
+)
+
+DISTINCT_LISTINGS_SQL = "SELECT DISTINCT * FROM app_listings"
+
+LATEST_LISTINGS_SQL = """
+SELECT app_id, url, title, developer, developer_link, icon, rating, reviews_count, pricing_hint,
+       tagline, description, scraped_at, landed_at, file_id
+FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY scraped_at DESC) AS rn FROM app_listings)
+WHERE rn = 1
+"""
+
+INVALID_MEASURES_SQL = f"""
+SELECT app_id, scraped_at, file_id, field, raw,
+       CASE WHEN v IS NULL THEN 'unparseable' ELSE 'not_finite' END AS reason
+FROM (
+  SELECT app_id, scraped_at, file_id, 'rating' AS field, rating AS raw, {lenient_double_sql('rating')} AS v
+  FROM app_listings
+  UNION ALL
+  SELECT app_id, scraped_at, file_id, 'reviews_count', reviews_count, {lenient_double_sql('reviews_count')}
+  FROM app_listings)
+WHERE raw IS NOT NULL AND NOT regexp_matches(raw, '^[\\x00-\\x20]*$') AND (v IS NULL OR NOT isfinite(v))
+"""
+
+PROFILE_SQL = f"""
+WITH m AS ({MEASURED_LISTINGS_SQL}),
+t AS (SELECT count(*) AS n,
+             min(CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END) AS mn,
+             max(CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END) AS mx
+      FROM m),
+f AS (SELECT count(*) FILTER (WHERE size_bytes IS NULL) AS gone, coalesce(sum(size_bytes), 0) AS b
+      FROM source_files WHERE file_id IN (SELECT file_id FROM app_listings))
+SELECT * FROM (
+  SELECT 1 AS ord, 'Dataset Size (MB)' AS metric,
+         CASE WHEN gone = 0 THEN printf('%.2f', b / 1048576.0) END AS value FROM f
+  UNION ALL SELECT 2, 'Data Types', 'Numeric & Text'
+  UNION ALL SELECT 3, 'Min Rating', printf('%.1f', coalesce(mn, 0.0)) FROM t
+  UNION ALL SELECT 4, 'Max Rating', printf('%.1f', coalesce(mx, 5.0)) FROM t
+  UNION ALL SELECT 5, 'Total Rows', printf('%,d', n) FROM t
+  UNION ALL SELECT 6, 'Total Columns', '16')
+WHERE value IS NOT NULL
+"""

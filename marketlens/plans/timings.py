@@ -65,3 +65,42 @@ def fit_timing_test(
     finally:
         train.unpersist()
     return spark.createDataFrame(rows, result.schema)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating the expected result of the jobs above, over the stored
+# tables registered as views.  Used by the tests; never on a job's path.
+# ---------------------------------------------------------------------------
+
+TRIMMED_MEDIAN_SQL = """
+SELECT run_id, job, cores, count(seconds)::BIGINT AS n, median(seconds) AS median_seconds
+FROM (SELECT DISTINCT run_id, job, cores, timing_id, seconds FROM fit_timings)
+GROUP BY run_id, job, cores
+"""
+
+SCALING_METRICS_SQL = f"""
+WITH m AS ({TRIMMED_MEDIAN_SQL}),
+b AS (SELECT *, arg_min(median_seconds, cores) OVER (PARTITION BY run_id, job) AS base FROM m)
+SELECT run_id, job, cores, median_seconds,
+       CASE WHEN median_seconds <> 0 THEN base / median_seconds END AS speedup,
+       CASE WHEN median_seconds <> 0 THEN base / median_seconds / cores END AS efficiency
+FROM b
+"""
+
+SCALING_REPORT_SQL = f"""
+SELECT run_id, job, cores, printf('%.3f', median_seconds) AS time,
+       printf('%.2f', speedup) || 'x' AS speedup, printf('%.1f', efficiency * 100) || '%' AS efficiency
+FROM ({SCALING_METRICS_SQL})
+"""
+
+RESOLVE_RUN_INPUT_SQL = """
+SELECT r.run_id,
+       CASE WHEN r.use_cloud_data THEN 'cloud' WHEN r.file_id IS NOT NULL THEN 'upload' ELSE 'none' END
+         AS input_kind,
+       CASE WHEN NOT r.use_cloud_data AND r.file_id IS NOT NULL THEN r.file_id END AS file_id,
+       CASE WHEN r.use_cloud_data THEN 'csv'
+            WHEN r.file_id IS NOT NULL THEN
+              CASE WHEN strpos(f.path, '.') > 0 THEN regexp_extract(f.path, '[^.]*$') ELSE f.path END
+       END AS processed_file_type
+FROM analysis_runs r LEFT JOIN source_files f ON r.file_id = f.file_id
+"""
