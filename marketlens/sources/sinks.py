@@ -30,13 +30,29 @@ RESULTS_SCHEMA = T.StructType(
     ]
 )
 
-DOCUMENT_SCHEMA = T.StructType.fromDDL(
-    "timestamp timestamp, processed_file_type string, "
-    "summary array<struct<metric:string,value:string>>, "
-    "machine_learning struct<linear_regression:string,"
-    "kmeans_centers:array<struct<cluster:int,avg_rating:double,avg_reviews:double>>,"
-    "fpgrowth:string,isotonic_rmse:double>, "
-    "performance array<struct<cores:int,time:string,speedup:string,efficiency:string>>"
+_S = T.StringType()
+_D = T.DoubleType()
+_I = T.IntegerType()
+
+
+def _struct(*fields) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields])
+
+
+DOCUMENT_SCHEMA = _struct(
+    ("timestamp", T.TimestampType()),
+    ("processed_file_type", _S),
+    ("summary", T.ArrayType(_struct(("metric", _S), ("value", _S)))),
+    (
+        "machine_learning",
+        _struct(
+            ("linear_regression", _S),
+            ("kmeans_centers", T.ArrayType(_struct(("cluster", _I), ("avg_rating", _D), ("avg_reviews", _D)))),
+            ("fpgrowth", _S),
+            ("isotonic_rmse", _D),
+        ),
+    ),
+    ("performance", T.ArrayType(_struct(("cores", _I), ("time", _S), ("speedup", _S), ("efficiency", _S)))),
 )
 
 
