@@ -236,3 +236,9 @@ SELECT * FROM (
   UNION ALL SELECT 6, 'Total Columns', '16')
 WHERE value IS NOT NULL
 """
+
+RUNNING_PROFILE_SQL = f"""
+SELECT count(*)::BIGINT AS rows, coalesce(min(r), 0.0) AS min_rating, coalesce(max(r), 5.0) AS max_rating
+FROM (SELECT CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END AS r
+      FROM ({MEASURED_LISTINGS_SQL}) m)
+"""

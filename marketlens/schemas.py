@@ -47,3 +47,9 @@ FIT_TIMINGS = T.StructType(
 
 # Columns the loader appends: lenient double copies of the two scraped measures.
 MEASURE_COLUMNS = ["rating_num", "reviews_num"]
+
+# The listings table with its parsed measures appended.
+LISTINGS_WITH_MEASURES = T.StructType(
+    APP_LISTINGS.fields
+    + [T.StructField("rating_num", T.DoubleType()), T.StructField("reviews_num", T.DoubleType())]
+)
