@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import clean, clustering, isotonic, patterns, regression
 from marketlens.plans.listings import listings, measured_listings
 from marketlens.plans.duck import TRAINING_ROWS_SQL, basket_words_sql
+from marketlens.plans.listings import POSITIVE_RANGE_SQL, ROW_COUNT_SQL
 from marketlens.tables import read_table
 
 
@@ -90,6 +91,19 @@ def file_top_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select("file_id", "label", "pattern", F.col("freq").cast("bigint"))
 
 
+def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display strings of the rating range, row count, ridge fit and isotonic error."""
+    from marketlens.operators import profile as prof
+
+    measured = measured_listings(spark, tables_dir)
+    return prof.format_metrics(
+        prof.positive_range(measured),
+        prof.row_count(measured),
+        regression.linear_regression(measured),
+        isotonic.isotonic_rmse(measured),
+    )
+
+
 def complete_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.complete_cases(measured_listings(spark, tables_dir))
 
@@ -230,3 +244,10 @@ SELECT f.file_id,
        j.pattern, j.freq::BIGINT AS freq
 FROM source_files f LEFT JOIN j USING (file_id)
 """
+
+FORMAT_METRICS_SQL = f"""
+SELECT printf('%.1f', r.min_rating) AS min_rating, printf('%.1f', r.max_rating) AS max_rating,
+       printf('%,d', c.n) AS total_rows, printf('%.4f', l.slope) AS slope,
+       printf('%.4f', l.intercept) AS intercept, printf('%.4f', i.rmse) AS rmse
+FROM ({POSITIVE_RANGE_SQL}) r, ({ROW_COUNT_SQL}) c, ({LINEAR_REGRESSION_SQL}) l, ({ISOTONIC_RMSE_SQL}) i
+"""
