@@ -87,7 +87,7 @@ def _batch_writer(table: str, kind: str, build):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         key = f"{batch_id:012d}"
-        if key in versioned.committed_keys(spark, table, kind):
+        if versioned.has_key(spark, table, key):
             return
         out = build(batch, batch_id)
         if out is not None:
@@ -123,28 +123,64 @@ def current(spark: SparkSession, table: str, schema: T.StructType, kind: str) ->
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-# -- current-state listings: merge per batch -----------------------------------
+# -- current-state listings: merge on read with compaction ----------------------
+
+LATEST_DELTA = "latest-delta"
+LATEST_BASE = "latest-base"
+
+
+def current_latest(spark: SparkSession, table: str) -> DataFrame:
+    """The current-state table: one row per app, its most recent scrape.
+
+    It is the newest compacted base merged with the per-batch deltas
+    committed after it, by the same max-by-scrape-time rule.
+    """
+    base_mark = versioned.latest(spark, table, LATEST_BASE)
+    base_key = base_mark["key"] if base_mark else ""
+    deltas = versioned.markers(spark, table).where(
+        (F.col("kind") == LATEST_DELTA) & (F.col("key") > F.lit(base_key))
+    )
+    paths = [r["data"] for r in deltas.select("data").collect()]
+    if base_mark:
+        paths.append(base_mark["data"])
+    if not paths:
+        return spark.createDataFrame([], APP_LISTINGS)
+    merged = spark.read.schema(APP_LISTINGS).parquet(*paths)
+    return clean.latest_per_key(merged, "app_id", "scraped_at") if len(paths) > 1 else merged
 
 
 def stream_latest_listings(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Keep one row per app, its most recent scrape, as scrapes arrive.
 
-    Each batch is reduced to one row per app, merged with the current table
-    by the same max-by-scrape-time rule, and committed as the new current
-    version.  The rule is order-insensitive and idempotent, so late rows and
-    replays never make an older scrape win.
+    Each batch is reduced to one row per app and committed as a delta keyed
+    by its batch id, so a batch costs work in proportion to its own size.
+    Readers merge the newest compacted base with the later deltas; every
+    ``compact_every`` batches that merge is written as the new base.  The
+    max-by-scrape-time rule is order-insensitive and idempotent, so late
+    rows and replays never make an older scrape win.
     """
     rows = read_stream(spark, source, APP_LISTINGS, files_per_batch)
 
-    def build(batch: DataFrame, _):
-        state = versioned.read_latest(batch.sparkSession, table, APP_LISTINGS, kind="latest")
-        merged = batch if state is None else state.unionByName(batch)
-        return clean.latest_per_key(merged, "app_id", "scraped_at")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sp = batch.sparkSession
+        key = f"{batch_id:012d}"
+        if not versioned.has_key(sp, table, key):
+            versioned.write_version(
+                clean.latest_per_key(batch, "app_id", "scraped_at"), table, kind=LATEST_DELTA, key=key,
+                version=f"{key}-{versioned.new_version()}",
+            )
+        if (batch_id + 1) % compact_every == 0:
+            versioned.write_version(current_latest(sp, table), table, kind=LATEST_BASE, key=key)
 
-    run(rows.writeStream.foreachBatch(_batch_writer(table, "latest", build)), checkpoint)
-    return current(spark, table, APP_LISTINGS, "latest")
+    run(rows.writeStream.foreachBatch(write), checkpoint)
+    return current_latest(spark, table)
 
 
 # -- frequent itemsets: basket log and recompute ---------------------------------
@@ -178,12 +214,12 @@ def stream_frequent_itemsets(
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         key = f"{batch_id:012d}"
-        if key not in versioned.committed_keys(sp, baskets_table, "baskets"):
+        if not versioned.has_key(sp, baskets_table, key):
             versioned.write_version(
                 patterns.developer_baskets(batch).select("items"), baskets_table, kind="baskets", key=key,
                 version=f"{key}-{versioned.new_version()}",
             )
-        if key in versioned.committed_keys(sp, result_table, "itemsets"):
+        if versioned.has_key(sp, result_table, key):
             return
         log = versioned.read_all(sp, baskets_table, BASKETS_SCHEMA, kind="baskets")
         itemsets = patterns.frequent_itemsets(log, min_support)
@@ -236,12 +272,12 @@ def stream_scaling_metrics(
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
         key = f"{batch_id:012d}"
-        if key not in versioned.committed_keys(sp, log_table, "measurements"):
+        if not versioned.has_key(sp, log_table, key):
             versioned.write_version(
                 scaling.distinct_measurements(batch), log_table, kind="measurements", key=key,
                 version=f"{key}-{versioned.new_version()}",
             )
-        if key in versioned.committed_keys(sp, result_table, "runs"):
+        if versioned.has_key(sp, result_table, key):
             return
         touched = batch.select("run_id", "job").distinct()
         log = versioned.read_all(sp, log_table, MEASUREMENTS_SCHEMA, kind="measurements")
