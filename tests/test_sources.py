@@ -95,6 +95,9 @@ def test_ingest_quarantines_and_reruns(spark, scratch):
     again = ingest.ingest_listings(spark, manifest, f"{scratch}/in", table)
     assert again.count() == 3
     q = {r["path"]: r["reason"] for r in ingest.quarantine(spark, table).collect()}
+    # Small commits give the same table.
+    chunked = ingest.ingest_listings(spark, manifest, f"{scratch}/in", f"{scratch}/table2", files_per_commit=1)
+    assert chunked.exceptAll(again).count() == 0 and again.exceptAll(chunked).count() == 0
     assert set(q) == {"c.xlsx", "noext"} and "xlsx" in q["c.xlsx"]
 
 
