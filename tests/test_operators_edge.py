@@ -265,3 +265,27 @@ def test_missing_column_raises(spark):
 
 def test_listing_schema_has_fourteen_columns():
     assert len(APP_LISTINGS.fields) == 14
+
+
+def test_exact_median_matches_spark_median(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for g in range(30):
+        m = rng.choice([0, 1, 2, 3, 4, 7, 100, 1001, 4000])
+        for _ in range(m):
+            rows.append((g % 5, f"job{g}", rng.choice([None, float(rng.randint(0, 9)), rng.random()])))
+        if m == 0:
+            rows.append((g % 5, f"job{g}", None))
+    rows += [(None, "nokey", 1.0), (None, "nokey", 4.0)]
+    df = spark.createDataFrame(rows, "run_id long, job string, seconds double")
+    # A coarse sketch keeps the ranked band narrow relative to the groups.
+    got = {(r["run_id"], r["job"]): (r["n"], r["median"])
+           for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=50).collect()}
+    exp = {(r["run_id"], r["job"]): (r["n"], r["m"])
+           for r in df.groupBy("run_id", "job").agg(F.count("seconds").alias("n"), F.median("seconds").alias("m")).collect()}
+    assert got.keys() == exp.keys()
+    for k, (n, m) in exp.items():
+        assert got[k][0] == n
+        assert (m is None and got[k][1] is None) or math.isclose(got[k][1], m, rel_tol=1e-12)
