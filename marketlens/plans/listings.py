@@ -242,3 +242,17 @@ SELECT count(*)::BIGINT AS rows, coalesce(min(r), 0.0) AS min_rating, coalesce(m
 FROM (SELECT CASE WHEN {finite_sql('rating_num')} AND rating_num > 0 THEN rating_num END AS r
       FROM ({MEASURED_LISTINGS_SQL}) m)
 """
+
+# Type mix of each table from its stored column types.
+TYPE_MIX_SQL = """
+SELECT table_name,
+       CASE WHEN bool_or(is_num) AND bool_or(NOT is_num) THEN 'Numeric & Text'
+            WHEN bool_or(is_num) THEN 'Numeric' ELSE 'Text' END AS data_types
+FROM (SELECT table_name,
+             data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'UTINYINT', 'USMALLINT',
+                           'UINTEGER', 'UBIGINT', 'FLOAT', 'REAL', 'DOUBLE')
+             OR data_type LIKE 'DECIMAL%' AS is_num
+      FROM information_schema.columns
+      WHERE table_name IN ('app_listings', 'source_files', 'analysis_runs', 'fit_timings'))
+GROUP BY table_name
+"""

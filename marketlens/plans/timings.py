@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import regression, runs, scaling
+from pyspark.sql import functions as F
+
+from marketlens.operators import clean, regression, runs, scaling
 from marketlens.plans.listings import measured_listings
 from marketlens.tables import read_table
 
@@ -48,8 +50,8 @@ def fit_timing_test(
     the last fit.  The returned frame is materialised before the release.
     """
     train = (
-        regression.training_set(measured_listings(spark, tables_dir))
-        .unpersist()
+        clean.finite_cases(measured_listings(spark, tables_dir))
+        .select(F.col("reviews_num").alias("feature"), F.col("rating_num").alias("label"))
         .repartition(max(levels))
         .persist()
     )

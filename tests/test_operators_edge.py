@@ -289,3 +289,28 @@ def test_exact_median_matches_spark_median(spark):
     for k, (n, m) in exp.items():
         assert got[k][0] == n
         assert (m is None and got[k][1] is None) or math.isclose(got[k][1], m, rel_tol=1e-12)
+
+
+def test_fit_timing_test_laws(spark, sf0001):
+    from marketlens.plans import timings
+
+    rows = {r["cores"]: r for r in timings.fit_timing_test(spark, sf0001, levels=(2, 1, 4), repeats=3).collect()}
+    assert list(rows) == [2, 1, 4]
+    base = rows[2]["seconds"]
+    for cores, r in rows.items():
+        assert len(r["times"]) == 3 and all(t > 0 for t in r["times"])
+        assert math.isclose(r["seconds"], sorted(r["times"])[1])
+        assert math.isclose(r["speedup"], base / r["seconds"])
+        assert math.isclose(r["efficiency"], r["speedup"] / cores)
+
+
+def test_five_iteration_fit_gives_closed_form(spark, sf0001):
+    from marketlens.plans import listings as jobs
+
+    measured = jobs.measured_listings(spark, sf0001)
+    closed = regression.linear_regression(measured).collect()[0]
+    train = regression.training_set(measured)
+    model = regression.fit_ridge_model(train, max_iter=5)
+    train.unpersist()
+    assert math.isclose(model.coefficients[0], closed["slope"], rel_tol=1e-6, abs_tol=1e-12)
+    assert math.isclose(model.intercept, closed["intercept"], rel_tol=1e-6)
