@@ -27,8 +27,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    # Python workers must import the package, as an installed package would be.
-    os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("marketlens-tests")
