@@ -135,18 +135,8 @@ def current_latest(spark: SparkSession, table: str) -> DataFrame:
     It is the newest compacted base merged with the per-batch deltas
     committed after it, by the same max-by-scrape-time rule.
     """
-    base_mark = versioned.latest(spark, table, LATEST_BASE)
-    base_key = base_mark["key"] if base_mark else ""
-    deltas = versioned.markers(spark, table).where(
-        (F.col("kind") == LATEST_DELTA) & (F.col("key") > F.lit(base_key))
-    )
-    paths = [r["data"] for r in deltas.select("data").collect()]
-    if base_mark:
-        paths.append(base_mark["data"])
-    if not paths:
-        return spark.createDataFrame([], APP_LISTINGS)
-    merged = spark.read.schema(APP_LISTINGS).parquet(*paths)
-    return clean.latest_per_key(merged, "app_id", "scraped_at") if len(paths) > 1 else merged
+    log = versioned.read_log(spark, table, APP_LISTINGS, LATEST_DELTA, LATEST_BASE)
+    return clean.latest_per_key(log, "app_id", "scraped_at")
 
 
 def stream_latest_listings(
@@ -177,7 +167,10 @@ def stream_latest_listings(
                 version=f"{key}-{versioned.new_version()}",
             )
         if (batch_id + 1) % compact_every == 0:
-            versioned.write_version(current_latest(sp, table), table, kind=LATEST_BASE, key=key)
+            versioned.compact_log(
+                sp, table, APP_LISTINGS, LATEST_DELTA, LATEST_BASE, key,
+                reduce=lambda log: clean.latest_per_key(log, "app_id", "scraped_at"),
+            )
 
     run(rows.writeStream.foreachBatch(write), checkpoint)
     return current_latest(spark, table)
@@ -198,6 +191,7 @@ def stream_frequent_itemsets(
     checkpoint: str,
     min_support: float = patterns.DEVELOPER_SUPPORT,
     files_per_batch: int | None = 1,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Frequent developer word sets over all rows so far, updated every batch.
 
@@ -221,7 +215,9 @@ def stream_frequent_itemsets(
             )
         if versioned.has_key(sp, result_table, key):
             return
-        log = versioned.read_all(sp, baskets_table, BASKETS_SCHEMA, kind="baskets")
+        if (batch_id + 1) % compact_every == 0:
+            versioned.compact_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base", key)
+        log = versioned.read_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base")
         itemsets = patterns.frequent_itemsets(log, min_support)
         versioned.write_version(
             itemsets, result_table, kind="itemsets", key=key, version=f"{key}-{versioned.new_version()}"
@@ -255,7 +251,12 @@ SCALING_SCHEMA = T.StructType(
 
 
 def stream_scaling_metrics(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    compact_every: int = 8,
 ) -> DataFrame:
     """Per-run speedup and efficiency, kept current while fit timings arrive.
 
@@ -279,19 +280,35 @@ def stream_scaling_metrics(
             )
         if versioned.has_key(sp, result_table, key):
             return
+        if (batch_id + 1) % compact_every == 0:
+            versioned.compact_log(
+                sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base", key,
+                reduce=lambda log: log.distinct(),
+            )
         touched = batch.select("run_id", "job").distinct()
-        log = versioned.read_all(sp, log_table, MEASUREMENTS_SCHEMA, kind="measurements")
+        log = versioned.read_log(sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base")
         affected = log.join(touched, ["run_id", "job"], "left_semi")
         metrics = scaling.scaling_metrics(scaling.trimmed_median(affected)).withColumn("batch", F.lit(key))
         versioned.write_version(metrics, result_table, kind="runs", key=key, version=f"{key}-{versioned.new_version()}")
+        if (batch_id + 1) % compact_every == 0:
+            versioned.write_version(_newest_per_run(_runs_log(sp, result_table)), result_table, kind="runs-base", key=key)
 
     run(rows.writeStream.foreachBatch(write), checkpoint)
     return current_scaling(spark, result_table)
 
 
+_RUNS_SCHEMA = T.StructType(SCALING_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+
+
+def _runs_log(spark: SparkSession, result_table: str) -> DataFrame:
+    return versioned.read_log(spark, result_table, _RUNS_SCHEMA, "runs", "runs-base")
+
+
+def _newest_per_run(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("run_id", "job").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["run_id", "job", "batch"], "left_semi")
+
+
 def current_scaling(spark: SparkSession, result_table: str) -> DataFrame:
     """Per (run_id, job): the rows written by the newest batch that touched it."""
-    schema = T.StructType(SCALING_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    all_rows = versioned.read_all(spark, result_table, schema, kind="runs")
-    newest = all_rows.groupBy("run_id", "job").agg(F.max("batch").alias("batch"))
-    return all_rows.join(newest, ["run_id", "job", "batch"], "left_semi").select(*SCALING_SCHEMA.fieldNames())
+    return _newest_per_run(_runs_log(spark, result_table)).select(*SCALING_SCHEMA.fieldNames())
