@@ -256,3 +256,69 @@ FROM (SELECT table_name,
       WHERE table_name IN ('app_listings', 'source_files', 'analysis_runs', 'fit_timings'))
 GROUP BY table_name
 """
+
+
+def developer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of each developer name and their row counts."""
+    from marketlens.operators import quality
+
+    return quality.developer_name_variants(listings(spark, tables_dir))
+
+
+def rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app: first and last finite rating by scrape time and the change."""
+    from marketlens.operators import quality
+
+    return quality.rating_drift(measured_listings(spark, tables_dir))
+
+
+def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, repeated rows and unusable measure text."""
+    from marketlens.operators import quality
+
+    return quality.file_quality(listings(spark, tables_dir), read_table(spark, tables_dir, "source_files"))
+
+
+DEVELOPER_NAME_VARIANTS_SQL = """
+WITH l AS (
+  SELECT developer AS spelling,
+         lower(trim(regexp_replace(developer, '[\\t\\n\\x0B\\f\\r \\x{00A0}]+', ' ', 'g'))) AS low
+  FROM app_listings WHERE developer IS NOT NULL),
+c AS (
+  SELECT spelling,
+         nullif(CASE WHEN len(string_split(low, ' ')) >= 2
+                      AND string_split(low, ' ')[1] = string_split(low, ' ')[2]
+                     THEN array_to_string(string_split(low, ' ')[2:], ' ') ELSE low END, '') AS canonical
+  FROM l),
+s AS (SELECT canonical, spelling, count(*) AS rows FROM c WHERE canonical IS NOT NULL GROUP BY ALL)
+SELECT canonical, spelling, rows::BIGINT AS rows, (count(*) OVER (PARTITION BY canonical))::BIGINT AS spellings
+FROM s
+"""
+
+RATING_DRIFT_SQL = f"""
+SELECT app_id, count(*)::BIGINT AS scrapes,
+       min(CASE WHEN {finite_sql('rating_num')} THEN scraped_at END) AS first_scraped_at,
+       max(CASE WHEN {finite_sql('rating_num')} THEN scraped_at END) AS last_scraped_at,
+       arg_min(CASE WHEN {finite_sql('rating_num')} THEN rating_num END,
+               CASE WHEN {finite_sql('rating_num')} THEN scraped_at END) AS first_rating,
+       arg_max(CASE WHEN {finite_sql('rating_num')} THEN rating_num END,
+               CASE WHEN {finite_sql('rating_num')} THEN scraped_at END) AS last_rating,
+       last_rating - first_rating AS rating_change
+FROM ({MEASURED_LISTINGS_SQL}) m GROUP BY app_id
+"""
+
+FILE_QUALITY_SQL = f"""
+WITH r AS (
+  SELECT file_id, app_id, scraped_at,
+         CASE WHEN rating IS NOT NULL AND NOT regexp_matches(rating, '^[\\x00-\\x20]*$')
+                   AND NOT coalesce(isfinite({lenient_double_sql('rating')}), false) THEN 1 ELSE 0 END AS br,
+         CASE WHEN reviews_count IS NOT NULL AND NOT regexp_matches(reviews_count, '^[\\x00-\\x20]*$')
+                   AND NOT coalesce(isfinite({lenient_double_sql('reviews_count')}), false) THEN 1 ELSE 0 END AS bv
+  FROM app_listings),
+g AS (SELECT file_id, count(*) AS rows, sum(br) AS bad_rating, sum(bv) AS bad_reviews,
+             count(*) - count(DISTINCT (app_id, scraped_at)) AS repeated_rows
+      FROM r GROUP BY file_id)
+SELECT f.file_id, coalesce(g.rows, 0)::BIGINT AS rows, coalesce(g.repeated_rows, 0)::BIGINT AS repeated_rows,
+       coalesce(g.bad_rating, 0)::BIGINT AS bad_rating, coalesce(g.bad_reviews, 0)::BIGINT AS bad_reviews
+FROM source_files f LEFT JOIN g USING (file_id)
+"""
