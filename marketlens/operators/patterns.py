@@ -18,7 +18,7 @@ a word count: one explode and one aggregate, which also runs per group
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
@@ -84,18 +84,10 @@ def top_itemsets(itemsets: DataFrame, k: int = 3) -> DataFrame:
     """
     top = itemsets.orderBy(*_order_key()).limit(k)
     # At most k rows reach this window.
-    ranked = top.withColumn(
-        "rank", F.row_number().over(_global_order_window()).cast("int")
-    )
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_order_key())).cast("int"))
     return ranked.select("rank", "items", "freq")
 
 
-def _global_order_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(*_order_key())
-
-
 def first_itemset(itemsets: DataFrame) -> DataFrame:
     """The top itemset (highest freq, ties by joined items) or no row."""
     return itemsets.orderBy(*_order_key()).limit(1).select("items", "freq")
