@@ -280,15 +280,25 @@ def test_exact_median_matches_spark_median(spark):
             rows.append((g % 5, f"job{g}", None))
     rows += [(None, "nokey", 1.0), (None, "nokey", 4.0)]
     df = spark.createDataFrame(rows, "run_id long, job string, seconds double")
-    # A coarse sketch keeps the ranked band narrow relative to the groups.
-    got = {(r["run_id"], r["job"]): (r["n"], r["median"])
-           for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=50).collect()}
     exp = {(r["run_id"], r["job"]): (r["n"], r["m"])
            for r in df.groupBy("run_id", "job").agg(F.count("seconds").alias("n"), F.median("seconds").alias("m")).collect()}
-    assert got.keys() == exp.keys()
-    for k, (n, m) in exp.items():
-        assert got[k][0] == n
-        assert (m is None and got[k][1] is None) or math.isclose(got[k][1], m, rel_tol=1e-12)
+    # A coarse sketch keeps the band narrow relative to the groups; the
+    # window path is checked on its own too.
+    for bracket in (True, False):
+        got = {(r["run_id"], r["job"]): (r["n"], r["median"])
+               for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=50, bracket=bracket).collect()}
+        assert got.keys() == exp.keys()
+        for k, (n, m) in exp.items():
+            assert got[k][0] == n
+            assert (m is None and got[k][1] is None) or math.isclose(got[k][1], m, rel_tol=1e-12)
+
+
+def test_exact_median_with_a_heavily_tied_group(spark):
+    # One group where most values equal the median, plus a small group.
+    rows = [(1, "hot", 5.0)] * 3000 + [(1, "hot", float(i)) for i in range(1000)] + [(2, "small", 1.0), (2, "small", 2.0)]
+    df = spark.createDataFrame(rows, "run_id long, job string, seconds double")
+    got = {r["job"]: r["median"] for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=100).collect()}
+    assert got == {"hot": 5.0, "small": 1.5}
 
 
 def test_fit_timing_test_laws(spark, sf0001):
