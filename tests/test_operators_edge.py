@@ -286,7 +286,8 @@ def test_exact_median_matches_spark_median(spark):
     # window path is checked on its own too.
     for bracket in (True, False):
         got = {(r["run_id"], r["job"]): (r["n"], r["median"])
-               for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=50, bracket=bracket).collect()}
+               for r in scaling.exact_median(
+                   df, ["run_id", "job"], "seconds", accuracy=50, bracket=bracket, small_group=10).collect()}
         assert got.keys() == exp.keys()
         for k, (n, m) in exp.items():
             assert got[k][0] == n
@@ -297,8 +298,10 @@ def test_exact_median_with_a_heavily_tied_group(spark):
     # One group where most values equal the median, plus a small group.
     rows = [(1, "hot", 5.0)] * 3000 + [(1, "hot", float(i)) for i in range(1000)] + [(2, "small", 1.0), (2, "small", 2.0)]
     df = spark.createDataFrame(rows, "run_id long, job string, seconds double")
-    got = {r["job"]: r["median"] for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=100).collect()}
-    assert got == {"hot": 5.0, "small": 1.5}
+    for small in (None, 10**6):
+        got = {r["job"]: r["median"]
+               for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=100, small_group=small).collect()}
+        assert got == {"hot": 5.0, "small": 1.5}
 
 
 def test_fit_timing_test_laws(spark, sf0001):
