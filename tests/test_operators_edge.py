@@ -19,6 +19,7 @@ def _rating_rows(spark, pairs):
 
 
 def test_lenient_cast(spark):
+    # Dirty number text made up for the test.
     vals = [" 4.5 ", "1e3", "1,234", "", "n/a", "NaN", "4,5", "-1", "Infinity", "12.3k", "4.5d", "0x1p3", None]
     df = clean.coerce_numeric(_rating_rows(spark, [(v, "0") for v in vals]))
     got = [r["rating_num"] for r in df.collect()]
@@ -230,6 +231,7 @@ def test_approx_median_rank_bound(spark):
 
 
 def test_invalid_measures_reasons(spark):
+    # Rows with unusable rating and review text, made up for the test.
     df = spark.createDataFrame(
         [(1, None, None, "4,5", " "), (2, None, None, "NaN", "-Infinity"), (3, None, None, "\t", "12 reviews"),
          (4, None, None, "-1", "47")],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -49,6 +50,7 @@ def test_round_trip(spark, scratch, fmt):
 def test_bad_record_gives_nulls(spark, scratch):
     path = f"{scratch}/bad.json"
     os.makedirs(path)
+    # A deliberately malformed record, made up for the test.
     with open(f"{path}/part-0.json", "w") as f:
         f.write('{"app_id": "not a number", "url": "u"}\n{"app_id": 5, "url": "v"}\n')
     rows = sorted(readers.scan_json(spark, path).select("app_id", "url").collect(), key=lambda r: r["url"])
@@ -168,3 +170,14 @@ def test_profile_on_stored_tables(spark, sf0001):
     out = profile(clean.coerce_numeric(read_table(spark, sf0001, "app_listings")), read_table(spark, sf0001, "source_files"))
     rows = [(r["ord"], r["metric"]) for r in out.orderBy("ord").collect()]
     assert [m for _, m in rows][-5:] == ["Data Types", "Min Rating", "Max Rating", "Total Rows", "Total Columns"]
+
+
+def test_files_size(spark, scratch):
+    _write(_rows(spark), "json", f"{scratch}/sized")
+    on_disk = sum(
+        os.path.getsize(os.path.join(root, f))
+        for root, _, files in os.walk(f"{scratch}/sized") for f in files
+        if not f.startswith((".", "_"))
+    )
+    row = readers.files_size(spark, f"{scratch}/sized").collect()[0]
+    assert row["files"] >= 1 and math.isclose(row["size_mb"], on_disk / 1048576.0)
