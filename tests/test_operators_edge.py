@@ -329,3 +329,14 @@ def test_five_iteration_fit_gives_closed_form(spark, sf0001):
     train.unpersist()
     assert math.isclose(model.coefficients[0], closed["slope"], rel_tol=1e-6, abs_tol=1e-12)
     assert math.isclose(model.intercept, closed["intercept"], rel_tol=1e-6)
+
+
+def test_kmeans_reseeds_an_empty_centre(spark):
+    # Three tight groups; the start puts two centres on one group and none on another.
+    pts = spark.createDataFrame(
+        [(1.0, 10.0)] * 5 + [(1.1, 10.0)] * 5 + [(4.0, 5000.0)] * 5 + [(2.0, 90000.0)] * 5,
+        "rating_num double, reviews_num double",
+    )
+    centers = clustering.stable_centers(pts, [(1.0, 10.0), (1.0, 10.0), (4.0, 5000.0)], k=3)
+    assert len(centers) == 3
+    assert sorted(round(c[1]) for c in centers) == [10, 5000, 90000]
