@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of stored tables.
 
-    spark-submit --py-files marketlens.zip -m marketlens full_analysis --tables DIR --target DIR
+    spark-submit --py-files marketlens.zip marketlens/__main__.py full_analysis --tables DIR --target DIR
     python -m marketlens profile --tables DIR --show
 
 Jobs that return rows print them (``--show``) or write them as Parquet to
