@@ -16,6 +16,7 @@ from marketlens.tables import read_table
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored app_listings rows as landed."""
     return read_table(spark, tables_dir, "app_listings")
 
 
@@ -25,73 +26,88 @@ def measured_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing row with lenient double copies of rating and review count."""
     return measured_listings(spark, tables_dir)
 
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows whose two parsed measures are present (not NULL, not NaN)."""
     return clean.complete_cases(measured_listings(spark, tables_dir))
 
 
 def positive_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows with a parsed rating above zero."""
     return clean.positive_values(measured_listings(spark, tables_dir))
 
 
 def non_empty_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows whose developer name is present and not empty."""
     return clean.non_empty_text(listings(spark, tables_dir), "developer")
 
 
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of listing rows, dirty and repeated ones included."""
     return prof.row_count(listings(spark, tables_dir))
 
 
 def column_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of columns of the loaded listings, parsed measures included."""
     return prof.column_count(measured_listings(spark, tables_dir))
 
 
 def type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric / Text type mix of each marketplace table's stored columns."""
     names = ["app_listings", "source_files", "analysis_runs", "fit_timings"]
     return prof.type_mix(spark, {n: read_table(spark, tables_dir, n) for n in names})
 
 
 def positive_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest finite positive rating, with defaults when none."""
     return prof.positive_range(measured_listings(spark, tables_dir))
 
 
 def file_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: rows, positive rating range, size and type."""
     return prof.file_profiles(
         measured_listings(spark, tables_dir), read_table(spark, tables_dir, "source_files")
     )
 
 
 def profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listings' summary table: size, type mix, rating range, rows, columns."""
     return prof.profile(
         measured_listings(spark, tables_dir), read_table(spark, tables_dir, "source_files")
     )
 
 
 def dataset_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of landed files, missing files and their total size in MiB."""
     return prof.dataset_size(read_table(spark, tables_dir, "source_files"))
 
 
 def tokenize_developers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each developer name split into words at single spaces."""
     return listings(spark, tables_dir).select(
         "app_id", "scraped_at", "developer", tokenize("developer").alias("tokens")
     )
 
 
 def distinct_developer_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each developer name's words with later repeats removed."""
     return listings(spark, tables_dir).select(
         "app_id", "scraped_at", "developer", distinct_items(tokenize("developer")).alias("items")
     )
 
 
 def developer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One word basket per row with a non-empty developer name."""
     return patterns.developer_baskets(listings(spark, tables_dir)).select(
         "app_id", "scraped_at", "items"
     )
 
 
 def pricing_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One word basket per row with a pricing hint."""
     return patterns.pricing_baskets(listings(spark, tables_dir)).select(
         "app_id", "scraped_at", "items"
     )
@@ -106,14 +122,17 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each listing record that landed more than once."""
     return clean.distinct_rows(listings(spark, tables_dir))
 
 
 def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app's most recent scrape."""
     return clean.latest_per_key(listings(spark, tables_dir), "app_id", "scraped_at")
 
 
 def invalid_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report of rating and review-count text that is present but unusable."""
     return clean.invalid_measures(listings(spark, tables_dir))
 
 

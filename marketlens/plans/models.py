@@ -13,66 +13,81 @@ from marketlens.tables import read_table
 
 
 def linear_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ridge fit of rating on review count: rows, slope and intercept."""
     return regression.linear_regression(measured_listings(spark, tables_dir))
 
 
 def file_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ridge fit of every landed file on its own rows."""
     return regression.file_regressions(measured_listings(spark, tables_dir))
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature and label of the rating-on-reviews fits, held in memory."""
     return regression.training_set(measured_listings(spark, tables_dir))
 
 
 def isotonic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-decreasing fit of rating on review count, per distinct review count."""
     return isotonic.isotonic_fit(isotonic.training_points(measured_listings(spark, tables_dir)))
 
 
 def isotonic_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training row scored with the isotonic fit."""
     return isotonic.isotonic_predict(measured_listings(spark, tables_dir))
 
 
 def isotonic_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample error of the isotonic fit."""
     return isotonic.isotonic_rmse(measured_listings(spark, tables_dir))
 
 
 def file_isotonic_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample error of a separate isotonic fit per landed file."""
     return isotonic.file_isotonic_rmse(measured_listings(spark, tables_dir))
 
 
 def cluster_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three k-means centres over unscaled rating and review count."""
     return clustering.cluster_centers(measured_listings(spark, tables_dir))
 
 
 def kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training row with the number of its nearest k-means centre."""
     return clustering.kmeans_assignments(measured_listings(spark, tables_dir))
 
 
 def frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word sets in at least 1% of non-empty developer names."""
     return patterns.frequent_itemsets(
         patterns.developer_baskets(listings(spark, tables_dir)), patterns.DEVELOPER_SUPPORT
     )
 
 
 def top_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three most frequent developer word sets."""
     return patterns.top_itemsets(frequent_itemsets(spark, tables_dir), 3)
 
 
 def frequent_itemsets_pricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word sets in at least 20% of pricing hints."""
     return patterns.frequent_itemsets(
         patterns.pricing_baskets(listings(spark, tables_dir)), patterns.PRICING_SUPPORT
     )
 
 
 def first_itemset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top pricing word set, or no row."""
     return patterns.first_itemset(frequent_itemsets_pricing(spark, tables_dir))
 
 
 def pattern_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pricing job's status line."""
     return patterns.pricing_label(first_itemset(spark, tables_dir))
 
 
 def developer_top_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run's developer pattern line with its status."""
     tops = patterns.top_words(
         patterns.developer_baskets(listings(spark, tables_dir)), patterns.DEVELOPER_SUPPORT
     )
@@ -105,6 +120,7 @@ def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def complete_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows whose parsed measures are both present."""
     return clean.complete_cases(measured_listings(spark, tables_dir))
 
 

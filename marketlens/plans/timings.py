@@ -16,22 +16,27 @@ def _timings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trimmed_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Robust central fit time per run, job and parallelism level."""
     return scaling.trimmed_median(_timings(spark, tables_dir))
 
 
 def approx_trimmed_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median fit time per level, in bounded memory per group."""
     return scaling.approx_trimmed_median(_timings(spark, tables_dir))
 
 
 def scaling_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speedup and efficiency of each level against the run's lowest level."""
     return scaling.scaling_metrics(scaling.trimmed_median(_timings(spark, tables_dir)))
 
 
 def scaling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display strings of fit time, speedup and efficiency per level."""
     return scaling.scaling_report(scaling_metrics(spark, tables_dir))
 
 
 def resolve_run_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which input each analysis run works on: cloud dataset, upload or none."""
     return runs.resolve_run_input(
         read_table(spark, tables_dir, "analysis_runs"), read_table(spark, tables_dir, "source_files")
     )
