@@ -96,3 +96,23 @@ def file_quality(listings: DataFrame, source_files: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("rows", "repeated_rows", "bad_rating", "bad_reviews")],
     )
+
+
+def late_scrapes(listings: DataFrame) -> DataFrame:
+    """Scrapes that landed after a newer scrape of the same app had landed.
+
+    One row per late scrape (copies counted once): ``app_id``,
+    ``scraped_at``, ``landed_at``, ``newer_landed_at`` (the earliest landing
+    of any newer scrape of the app) and ``hours_late`` (how long after that
+    it landed).  The earliest later landing is an ordered computation per
+    app, done in bounded chunks so that an app with a large share of the
+    scrapes is not sorted in one task.
+    """
+    from marketlens.operators.ordered import later_min
+
+    require_columns(listings, "app_id", "scraped_at", "landed_at")
+    scrapes = listings.select("app_id", "scraped_at", "landed_at").distinct()
+    with_newer = later_min(scrapes, "app_id", "scraped_at", "landed_at", out="newer_landed_at")
+    late = with_newer.where(F.col("landed_at") > F.col("newer_landed_at"))
+    hours = (F.unix_micros("landed_at") - F.unix_micros("newer_landed_at")) / F.lit(3.6e9)
+    return late.select("app_id", "scraped_at", "landed_at", "newer_landed_at", hours.alias("hours_late"))

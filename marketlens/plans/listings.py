@@ -341,3 +341,21 @@ SELECT f.file_id, coalesce(g.rows, 0)::BIGINT AS rows, coalesce(g.repeated_rows,
        coalesce(g.bad_rating, 0)::BIGINT AS bad_rating, coalesce(g.bad_reviews, 0)::BIGINT AS bad_reviews
 FROM source_files f LEFT JOIN g USING (file_id)
 """
+
+
+def late_scrapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrapes that landed after a newer scrape of the same app, and how late."""
+    from marketlens.operators import quality
+
+    return quality.late_scrapes(listings(spark, tables_dir))
+
+
+LATE_SCRAPES_SQL = """
+WITH s AS (SELECT DISTINCT app_id, scraped_at, landed_at FROM app_listings),
+w AS (SELECT *, min(landed_at) OVER (PARTITION BY app_id ORDER BY scraped_at DESC
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_landed_at
+      FROM s)
+SELECT app_id, scraped_at, landed_at, newer_landed_at,
+       (epoch_us(landed_at) - epoch_us(newer_landed_at)) / 3.6e9 AS hours_late
+FROM w WHERE landed_at > newer_landed_at
+"""

@@ -340,3 +340,22 @@ def test_kmeans_reseeds_an_empty_centre(spark):
     centers = clustering.stable_centers(pts, [(1.0, 10.0), (1.0, 10.0), (4.0, 5000.0)], k=3)
     assert len(centers) == 3
     assert sorted(round(c[1]) for c in centers) == [10, 5000, 90000]
+
+
+def test_later_min_in_small_chunks(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.ordered import later_min
+
+    import random as _r
+
+    rng = _r.Random(3)
+    # One key holds most rows, so it is cut into many chunks.
+    rows = [(1 if rng.random() < 0.7 else rng.randint(2, 20), float(i), float(rng.randint(0, 500))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t double, v double")
+    got = later_min(df, "k", "t", "v", out="m", chunk_rows=50)
+    w = Window.partitionBy("k").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    exp = df.withColumn("e", F.min("v").over(w))
+    joined = got.join(exp, ["k", "t", "v"])
+    assert joined.count() == 3000
+    assert joined.where(~F.col("m").eqNullSafe(F.col("e"))).count() == 0
