@@ -22,7 +22,7 @@ JOBS = {
             "coerce_numeric", "complete_cases", "positive_values", "non_empty_text", "row_count",
             "column_count", "type_mix", "positive_range", "file_profiles", "profile", "dataset_size",
             "developer_baskets", "pricing_baskets", "assemble_features", "distinct_listings",
-            "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality", "late_scrapes",
+            "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality", "late_scrapes", "rating_steps",
         ]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",

@@ -116,3 +116,29 @@ def late_scrapes(listings: DataFrame) -> DataFrame:
     late = with_newer.where(F.col("landed_at") > F.col("newer_landed_at"))
     hours = (F.unix_micros("landed_at") - F.unix_micros("newer_landed_at")) / F.lit(3.6e9)
     return late.select("app_id", "scraped_at", "landed_at", "newer_landed_at", hours.alias("hours_late"))
+
+
+def rating_steps(listings: DataFrame) -> DataFrame:
+    """Change in rating and review count from each app's previous scrape.
+
+    One row per scrape that has an earlier scrape of the same app (copies
+    counted once): the scrape, the previous scrape time, and the change in
+    the parsed rating and review count (NULL when either side is not
+    finite).  Consecutive scrapes are found in bounded chunks of scrape time
+    per app, so an app with a large share of the scrapes is not sorted in
+    one task.
+    """
+    from marketlens.operators.ordered import previous_values
+
+    require_columns(listings, "app_id", "scraped_at", "rating_num", "reviews_num")
+    scrapes = listings.select("app_id", "scraped_at", "rating_num", "reviews_num").distinct()
+    paired = previous_values(scrapes, "app_id", "scraped_at", ["rating_num", "reviews_num"])
+
+    def step(c: str) -> Column:
+        cur, prev = F.col(c), F.col("prev_" + c)
+        return F.when(is_finite(cur) & is_finite(prev), cur - prev)
+
+    return paired.where(F.col("prev_scraped_at").isNotNull()).select(
+        "app_id", "scraped_at", "prev_scraped_at",
+        step("rating_num").alias("rating_step"), step("reviews_num").alias("reviews_step"),
+    )

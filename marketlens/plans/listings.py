@@ -359,3 +359,25 @@ SELECT app_id, scraped_at, landed_at, newer_landed_at,
        (epoch_us(landed_at) - epoch_us(newer_landed_at)) / 3.6e9 AS hours_late
 FROM w WHERE landed_at > newer_landed_at
 """
+
+
+def rating_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scrape: change in rating and review count since the app's previous scrape."""
+    from marketlens.operators import quality
+
+    return quality.rating_steps(measured_listings(spark, tables_dir))
+
+
+RATING_STEPS_SQL = f"""
+WITH s AS (SELECT DISTINCT app_id, scraped_at, rating_num, reviews_num FROM ({MEASURED_LISTINGS_SQL}) m),
+w AS (SELECT *, lag(scraped_at) OVER (PARTITION BY app_id ORDER BY scraped_at) AS prev_scraped_at,
+             lag(rating_num) OVER (PARTITION BY app_id ORDER BY scraped_at) AS prev_rating,
+             lag(reviews_num) OVER (PARTITION BY app_id ORDER BY scraped_at) AS prev_reviews
+      FROM s)
+SELECT app_id, scraped_at, prev_scraped_at,
+       CASE WHEN {finite_sql('rating_num')} AND {finite_sql('prev_rating')} THEN rating_num - prev_rating END
+         AS rating_step,
+       CASE WHEN {finite_sql('reviews_num')} AND {finite_sql('prev_reviews')} THEN reviews_num - prev_reviews END
+         AS reviews_step
+FROM w WHERE prev_scraped_at IS NOT NULL
+"""

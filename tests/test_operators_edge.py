@@ -359,3 +359,23 @@ def test_later_min_in_small_chunks(spark):
     joined = got.join(exp, ["k", "t", "v"])
     assert joined.count() == 3000
     assert joined.where(~F.col("m").eqNullSafe(F.col("e"))).count() == 0
+
+
+def test_previous_values_in_small_chunks(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.ordered import previous_values
+
+    import random as _r
+
+    rng = _r.Random(4)
+    rows = [(1 if rng.random() < 0.7 else rng.randint(2, 20), float(i), rng.choice([None, float(rng.randint(0, 9))]))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k long, t double, v double")
+    got = previous_values(df, "k", "t", ["v"], chunk_rows=40)
+    w = Window.partitionBy("k").orderBy("t")
+    exp = df.withColumn("et", F.lag("t").over(w)).withColumn("ev", F.lag("v").over(w))
+    joined = got.join(exp, ["k", "t"])
+    assert joined.count() == 3000
+    bad = joined.where(~F.col("prev_t").eqNullSafe(F.col("et")) | ~F.col("prev_v").eqNullSafe(F.col("ev")))
+    assert bad.count() == 0
