@@ -23,6 +23,7 @@ JOBS = {
             "column_count", "type_mix", "positive_range", "file_profiles", "profile", "dataset_size",
             "developer_baskets", "pricing_baskets", "assemble_features", "distinct_listings",
             "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality", "late_scrapes", "rating_steps",
+            "biggest_rating_moves",
         ]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",

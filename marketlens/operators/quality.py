@@ -7,7 +7,7 @@ holding a large share of the rows is reduced per task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import is_finite, lenient_double
@@ -142,3 +142,24 @@ def rating_steps(listings: DataFrame) -> DataFrame:
         "app_id", "scraped_at", "prev_scraped_at",
         step("rating_num").alias("rating_step"), step("reviews_num").alias("reviews_step"),
     )
+
+
+def biggest_rating_moves(steps: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` apps whose rating moved most between two consecutive scrapes.
+
+    Per app the largest absolute step (ties to the earlier scrape), ranked
+    by its size, then app id.  Each app reduces to one row map-side, and the
+    ranking is a top-k sort: every task keeps its own best ``k``.
+    """
+    require_columns(steps, "app_id", "scraped_at", "rating_step")
+    moved = steps.where(F.col("rating_step").isNotNull())
+    best = moved.groupBy("app_id").agg(
+        F.max(F.struct(F.abs("rating_step").alias("size"), (-F.unix_micros("scraped_at")).alias("_t"),
+                       F.col("scraped_at"), F.col("rating_step"))).alias("_b")
+    )
+    top = best.orderBy(F.col("_b.size").desc(), F.col("app_id")).limit(k)
+    ranked = top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("_b.size").desc(), F.col("app_id"))).cast("int")
+    )
+    return ranked.select("rank", "app_id", F.col("_b.scraped_at").alias("scraped_at"),
+                         F.col("_b.rating_step").alias("rating_step"))

@@ -381,3 +381,21 @@ SELECT app_id, scraped_at, prev_scraped_at,
          AS reviews_step
 FROM w WHERE prev_scraped_at IS NOT NULL
 """
+
+
+def biggest_rating_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 apps whose rating moved most between two consecutive scrapes."""
+    from marketlens.operators import quality
+
+    return quality.biggest_rating_moves(rating_steps(spark, tables_dir), 20)
+
+
+BIGGEST_RATING_MOVES_SQL = f"""
+WITH s AS ({RATING_STEPS_SQL}),
+b AS (SELECT app_id, scraped_at, rating_step,
+             row_number() OVER (PARTITION BY app_id ORDER BY abs(rating_step) DESC, scraped_at) AS r
+      FROM s WHERE rating_step IS NOT NULL)
+SELECT (row_number() OVER (ORDER BY abs(rating_step) DESC, app_id))::INTEGER AS rank, app_id, scraped_at, rating_step
+FROM b WHERE r = 1
+ORDER BY rank LIMIT 20
+"""
