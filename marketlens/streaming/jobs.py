@@ -14,8 +14,8 @@ declared schema.  Sinks:
   its key committed and is skipped.
 
 ``run`` drives a query until the files present have been processed
-(``availableNow``) and returns; scheduling with another trigger is the
-caller's choice.
+(``availableNow``) and returns; every job also takes ``processing_time`` to
+run as a long-lived stream instead.
 """
 
 from __future__ import annotations
@@ -40,9 +40,15 @@ def read_stream(
     return reader.parquet(source)
 
 
-def run(writer, checkpoint: str) -> None:
-    """Start the query with ``checkpoint`` and wait until the available input is done."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run(writer, checkpoint: str, processing_time: str | None = None) -> None:
+    """Start the query with ``checkpoint`` and wait for it to finish.
+
+    Without ``processing_time`` the query processes the input present now and
+    stops; with it (e.g. ``"1 minute"``) it runs a batch per interval until it
+    is stopped, as a long-running job would.
+    """
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -52,21 +58,33 @@ def run(writer, checkpoint: str) -> None:
 
 
 def stream_ingest_listings(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Append arriving listing rows, with parsed measures, to ``table``."""
     rows = clean.coerce_numeric(read_stream(spark, source, APP_LISTINGS, files_per_batch))
-    run(rows.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+    writer = rows.writeStream.format("parquet").option("path", table).outputMode("append")
+    run(writer, checkpoint, processing_time)
     return spark.read.schema(LISTINGS_WITH_MEASURES).parquet(table)
 
 
 def stream_invalid_measures(
-    spark: SparkSession, source: str, quarantine: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    source: str,
+    quarantine: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Report unusable rating and review-count text of arriving rows to a
     quarantine table; the rows themselves are not held back or dropped."""
     reports = clean.invalid_measures(read_stream(spark, source, APP_LISTINGS, files_per_batch))
-    run(reports.writeStream.format("parquet").option("path", quarantine).outputMode("append"), checkpoint)
+    writer = reports.writeStream.format("parquet").option("path", quarantine).outputMode("append")
+    run(writer, checkpoint, processing_time)
     return spark.read.parquet(quarantine)
 
 
@@ -97,7 +115,12 @@ def _batch_writer(table: str, kind: str, build):
 
 
 def stream_profile(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    files_per_batch: int | None = 1,
+    processing_time: str | None = None,
 ) -> DataFrame:
     """Running row count and positive rating range over all rows so far."""
     rows = clean.coerce_numeric(read_stream(spark, source, APP_LISTINGS, files_per_batch))
@@ -113,7 +136,8 @@ def stream_profile(
             F.coalesce("max_rating", F.lit(DEFAULT_MAX_RATING)).alias("max_rating"),
         ).coalesce(1)
 
-    run(running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, "profile", build)), checkpoint)
+    writer = running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, "profile", build))
+    run(writer, checkpoint, processing_time)
     return current(spark, table, PROFILE_SCHEMA, "profile")
 
 
@@ -145,6 +169,7 @@ def stream_latest_listings(
     table: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
     """Keep one row per app, its most recent scrape, as scrapes arrive.
@@ -172,7 +197,7 @@ def stream_latest_listings(
                 reduce=lambda log: clean.latest_per_key(log, "app_id", "scraped_at"),
             )
 
-    run(rows.writeStream.foreachBatch(write), checkpoint)
+    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
     return current_latest(spark, table)
 
 
@@ -191,6 +216,7 @@ def stream_frequent_itemsets(
     checkpoint: str,
     min_support: float = patterns.DEVELOPER_SUPPORT,
     files_per_batch: int | None = 1,
+    processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
     """Frequent developer word sets over all rows so far, updated every batch.
@@ -223,7 +249,7 @@ def stream_frequent_itemsets(
             itemsets, result_table, kind="itemsets", key=key, version=f"{key}-{versioned.new_version()}"
         )
 
-    run(rows.writeStream.foreachBatch(write), checkpoint)
+    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
     return current(spark, result_table, ITEMSETS_SCHEMA, "itemsets")
 
 
@@ -256,6 +282,7 @@ def stream_scaling_metrics(
     table: str,
     checkpoint: str,
     files_per_batch: int | None = 1,
+    processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
     """Per-run speedup and efficiency, kept current while fit timings arrive.
@@ -293,7 +320,7 @@ def stream_scaling_metrics(
         if (batch_id + 1) % compact_every == 0:
             versioned.write_version(_newest_per_run(_runs_log(sp, result_table)), result_table, kind="runs-base", key=key)
 
-    run(rows.writeStream.foreachBatch(write), checkpoint)
+    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
     return current_scaling(spark, result_table)
 
 
