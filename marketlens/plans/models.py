@@ -267,3 +267,5 @@ SELECT printf('%.1f', r.min_rating) AS min_rating, printf('%.1f', r.max_rating)
        printf('%.4f', l.intercept) AS intercept, printf('%.4f', i.rmse) AS rmse
 FROM ({POSITIVE_RANGE_SQL}) r, ({ROW_COUNT_SQL}) c, ({LINEAR_REGRESSION_SQL}) l, ({ISOTONIC_RMSE_SQL}) i
 """
+
+TRAINING_SET_SQL = f"SELECT reviews_num AS feature, rating_num AS label FROM ({TRAINING_ROWS_SQL}) tr"
