@@ -22,7 +22,8 @@ JOBS = {
             "coerce_numeric", "complete_cases", "positive_values", "non_empty_text", "row_count",
             "column_count", "type_mix", "positive_range", "file_profiles", "profile", "dataset_size",
             "developer_baskets", "pricing_baskets", "assemble_features", "distinct_listings",
-            "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality", "late_scrapes", "rating_steps",
+            "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality",
+            "late_scrapes", "rating_steps",
             "biggest_rating_moves",
         ]),
         (models, [

@@ -395,7 +395,8 @@ WITH s AS ({RATING_STEPS_SQL}),
 b AS (SELECT app_id, scraped_at, rating_step,
              row_number() OVER (PARTITION BY app_id ORDER BY abs(rating_step) DESC, scraped_at) AS r
       FROM s WHERE rating_step IS NOT NULL)
-SELECT (row_number() OVER (ORDER BY abs(rating_step) DESC, app_id))::INTEGER AS rank, app_id, scraped_at, rating_step
+SELECT (row_number() OVER (ORDER BY abs(rating_step) DESC, app_id))::INTEGER AS rank,
+       app_id, scraped_at, rating_step
 FROM b WHERE r = 1
 ORDER BY rank LIMIT 20
 """

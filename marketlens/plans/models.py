@@ -190,8 +190,9 @@ GROUP BY tr.file_id
 def _itemsets_sql(col: str, support: float) -> str:
     """All frequent itemsets by subset enumeration over frequent words only
     (every item of a frequent itemset is itself frequent)."""
+    present = f"{col} IS NOT NULL" + (f" AND length({col}) > 0" if col == "developer" else "")
     return f"""
-WITH RECURSIVE t0 AS ({basket_words_sql(col, f"{col} IS NOT NULL" + (f" AND length({col}) > 0" if col == "developer" else ""))}),
+WITH RECURSIVE t0 AS ({basket_words_sql(col, present)}),
 n AS (SELECT count(DISTINCT rid) AS n FROM t0),
 fw AS (SELECT w FROM t0 GROUP BY w HAVING count(*) >= ceil({support}::DOUBLE * (SELECT n FROM n))),
 t AS (SELECT rid, w FROM t0 WHERE w IN (SELECT w FROM fw)),
@@ -232,12 +233,14 @@ def _top_pattern_sql(group: str) -> str:
         "WHERE developer IS NOT NULL AND length(developer) > 0"
     )
     join_n = f"USING ({group})" if group else "ON TRUE"
+    part = f"PARTITION BY {group} " if group else ""
     return f"""
 WITH b AS ({src}),
 t AS (SELECT DISTINCT {g}rid, w FROM b, unnest(string_split(t, ' ')) AS u(w)),
 n AS (SELECT {g}count(*) AS n FROM b {'GROUP BY ' + group if group else ''}),
 c AS (SELECT {g}w, count(*) AS freq FROM t GROUP BY ALL),
-top AS (SELECT * FROM (SELECT {g}w, freq, row_number() OVER ({'PARTITION BY ' + group + ' ' if group else ''}ORDER BY freq DESC, w) AS r FROM c) WHERE r = 1),
+top AS (SELECT * FROM (SELECT {g}w, freq, row_number() OVER ({part}ORDER BY freq DESC, w) AS r FROM c)
+         WHERE r = 1),
 j AS (SELECT n.*, CASE WHEN top.freq >= ceil(0.01::DOUBLE * n.n) THEN top.w END AS pattern,
              CASE WHEN top.freq >= ceil(0.01::DOUBLE * n.n) THEN top.freq END AS freq
       FROM n LEFT JOIN top {join_n})

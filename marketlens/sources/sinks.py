@@ -127,7 +127,9 @@ def results_document(
     spark = profile.sparkSession
     summary = profile.agg(
         F.sort_array(F.collect_list(F.struct("ord", "metric", "value"))).alias("_s")
-    ).select(F.transform("_s", lambda s: F.struct(s["metric"].alias("metric"), s["value"].alias("value"))).alias("summary"))
+    ).select(
+        F.transform("_s", lambda s: F.struct(s["metric"].alias("metric"), s["value"].alias("value"))).alias("summary")
+    )
     lr = regression.select(
         F.concat(F.lit("Coeff: "), fixed_decimals("slope", 4), F.lit(" | Intercept: "),
                  fixed_decimals("intercept", 4)).alias("linear_regression")

@@ -316,9 +316,12 @@ def stream_scaling_metrics(
         log = versioned.read_log(sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base")
         affected = log.join(touched, ["run_id", "job"], "left_semi")
         metrics = scaling.scaling_metrics(scaling.trimmed_median(affected)).withColumn("batch", F.lit(key))
-        versioned.write_version(metrics, result_table, kind="runs", key=key, version=f"{key}-{versioned.new_version()}")
+        versioned.write_version(
+            metrics, result_table, kind="runs", key=key, version=f"{key}-{versioned.new_version()}"
+        )
         if (batch_id + 1) % compact_every == 0:
-            versioned.write_version(_newest_per_run(_runs_log(sp, result_table)), result_table, kind="runs-base", key=key)
+            compacted = _newest_per_run(_runs_log(sp, result_table))
+            versioned.write_version(compacted, result_table, kind="runs-base", key=key)
 
     run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
     return current_scaling(spark, result_table)
