@@ -163,3 +163,29 @@ def biggest_rating_moves(steps: DataFrame, k: int = 20) -> DataFrame:
     )
     return ranked.select("rank", "app_id", F.col("_b.scraped_at").alias("scraped_at"),
                          F.col("_b.rating_step").alias("rating_step"))
+
+
+def developer_portfolio(listings: DataFrame) -> DataFrame:
+    """Per canonical developer name: apps, average rating and total reviews of
+    each app's latest scrape (non-finite measures skipped).
+
+    Apps whose latest scrape has no usable developer name are left out.  Both
+    steps are aggregates that merge map-side, so a developer with a large
+    share of the apps is reduced per task before the shuffle.
+    """
+    from marketlens.operators.clean import latest_per_key
+
+    require_columns(listings, "app_id", "scraped_at", "developer", "rating_num", "reviews_num")
+    latest = latest_per_key(
+        listings.select("app_id", "scraped_at", "developer", "rating_num", "reviews_num"), "app_id", "scraped_at"
+    )
+    named = latest.select(canonical_name("developer").alias("developer"), "rating_num", "reviews_num")
+    return (
+        named.where(F.col("developer").isNotNull())
+        .groupBy("developer")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("apps"),
+            F.avg(F.when(is_finite(F.col("rating_num")), F.col("rating_num"))).alias("avg_rating"),
+            F.sum(F.when(is_finite(F.col("reviews_num")), F.col("reviews_num"))).alias("total_reviews"),
+        )
+    )

@@ -38,3 +38,13 @@ def basket_words_sql(col: str, cond: str) -> str:
         f"SELECT DISTINCT rid, w FROM (SELECT row_number() OVER () AS rid, {col} AS t "
         f"FROM app_listings WHERE {cond}) b, unnest(string_split(t, ' ')) AS u(w)"
     )
+
+
+def canonical_name_sql(col: str) -> str:
+    """DuckDB form of ``marketlens.operators.quality.canonical_name``."""
+    low = f"lower(trim(regexp_replace({col}, '[\\t\\n\\x0B\\f\\r \\x{{00A0}}]+', ' ', 'g')))"
+    words = f"string_split({low}, ' ')"
+    return (
+        f"nullif(CASE WHEN len({words}) >= 2 AND {words}[1] = {words}[2] "
+        f"THEN array_to_string({words}[2:], ' ') ELSE {low} END, '')"
+    )

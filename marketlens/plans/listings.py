@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
 from marketlens.operators import clean, patterns, profile as prof
-from marketlens.plans.duck import MEASURED_LISTINGS_SQL, finite_sql, lenient_double_sql
+from marketlens.plans.duck import MEASURED_LISTINGS_SQL, canonical_name_sql, finite_sql, lenient_double_sql
 from marketlens.tables import read_table
 
 
@@ -298,17 +298,9 @@ def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.file_quality(listings(spark, tables_dir), read_table(spark, tables_dir, "source_files"))
 
 
-DEVELOPER_NAME_VARIANTS_SQL = """
-WITH l AS (
-  SELECT developer AS spelling,
-         lower(trim(regexp_replace(developer, '[\\t\\n\\x0B\\f\\r \\x{00A0}]+', ' ', 'g'))) AS low
-  FROM app_listings WHERE developer IS NOT NULL),
-c AS (
-  SELECT spelling,
-         nullif(CASE WHEN len(string_split(low, ' ')) >= 2
-                      AND string_split(low, ' ')[1] = string_split(low, ' ')[2]
-                     THEN array_to_string(string_split(low, ' ')[2:], ' ') ELSE low END, '') AS canonical
-  FROM l),
+DEVELOPER_NAME_VARIANTS_SQL = f"""
+WITH c AS (SELECT developer AS spelling, {canonical_name_sql('developer')} AS canonical
+           FROM app_listings WHERE developer IS NOT NULL),
 s AS (SELECT canonical, spelling, count(*) AS rows FROM c WHERE canonical IS NOT NULL GROUP BY ALL)
 SELECT canonical, spelling, rows::BIGINT AS rows, (count(*) OVER (PARTITION BY canonical))::BIGINT AS spellings
 FROM s
@@ -400,3 +392,22 @@ SELECT (row_number() OVER (ORDER BY abs(rating_step) DESC, app_id))::INTEGER AS
 FROM b WHERE r = 1
 ORDER BY rank LIMIT 20
 """
+
+
+def developer_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per developer: apps, their latest average rating and total latest reviews."""
+    from marketlens.operators import quality
+
+    return quality.developer_portfolio(measured_listings(spark, tables_dir))
+
+
+DEVELOPER_PORTFOLIO_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY scraped_at DESC) AS rn
+                 FROM ({MEASURED_LISTINGS_SQL}) m) WHERE rn = 1),
+c AS (SELECT {canonical_name_sql('developer')} AS developer, app_id, rating_num, reviews_num FROM latest)
+SELECT developer, count(*)::BIGINT AS apps,
+       avg(CASE WHEN {finite_sql('rating_num')} THEN rating_num END) AS avg_rating,
+       sum(CASE WHEN {finite_sql('reviews_num')} THEN reviews_num END) AS total_reviews
+FROM c WHERE developer IS NOT NULL GROUP BY developer
+"""
