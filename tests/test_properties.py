@@ -91,3 +91,24 @@ def test_isotonic_predictions_never_decrease(spark, sf001):
     assert all(a[1] <= b[1] + 1e-12 for a, b in zip(rows, rows[1:]))
     assert pred.count() == pts.count()
     assert pred.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_kmeans_recovers_planted_clusters(spark, sf001):
+    from marketlens.operators import clustering
+
+    part = spark.read.parquet(f"{sf001}/part.parquet")
+    # Three groups far apart; the planted label is never a feature.
+    blobs = part.select(
+        (F.col("p_partkey") % 3).alias("planted"),
+        ((15 + 15 * (F.col("p_partkey") % 3) + F.col("p_size") % 5) / 10.0).alias("rating_num"),
+        (10000.0 * (F.col("p_partkey") % 3) + F.col("p_size")).alias("reviews_num"),
+    )
+    for parts in (1, 4, 7):
+        centers = clustering.fit_centers(blobs.repartition(parts).select("rating_num", "reviews_num"))
+        truth = sorted(
+            (r["a"], r["b"]) for r in blobs.groupBy("planted").agg(
+                F.avg("rating_num").alias("a"), F.avg("reviews_num").alias("b")).collect()
+        )
+        assert len(centers) == 3
+        for (ca, cb), (ta, tb) in zip(centers, truth):
+            assert math.isclose(ca, ta, rel_tol=1e-9) and math.isclose(cb, tb, rel_tol=1e-9)
