@@ -24,7 +24,7 @@ JOBS = {
             "developer_baskets", "pricing_baskets", "assemble_features", "distinct_listings",
             "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality",
             "late_scrapes", "rating_steps",
-            "biggest_rating_moves", "developer_portfolio",
+            "biggest_rating_moves", "developer_portfolio", "pricing_model_mix",
         ]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",

@@ -189,3 +189,42 @@ def developer_portfolio(listings: DataFrame) -> DataFrame:
             F.sum(F.when(is_finite(F.col("reviews_num")), F.col("reviews_num"))).alias("total_reviews"),
         )
     )
+
+
+# Pricing models by the pricing hint's words (case and spacing ignored),
+# checked in this order; other text is 'other', NULL or blank is 'none'.
+PRICING_MODELS = (
+    ("free_trial", r"(?i)\bfree\s+trial\b"),
+    ("free_plan", r"(?i)\bfree\s+plan\b"),
+    ("free", r"(?i)^\s*free(\s+to\s+install)?\s*$"),
+)
+
+
+def pricing_model(c: str | Column) -> Column:
+    """The pricing model a pricing hint offers (see ``PRICING_MODELS``)."""
+    col = F.col(c) if isinstance(c, str) else c
+    out = F.when(col.isNull() | col.rlike(r"^\s*$"), F.lit("none"))
+    for name, pattern in PRICING_MODELS:
+        out = out.when(col.rlike(pattern), F.lit(name))
+    return out.otherwise(F.lit("other"))
+
+
+def pricing_model_mix(listings: DataFrame) -> DataFrame:
+    """Per landing month (UTC), apps by the pricing model of their latest scrape.
+
+    ``(month, pricing_model, apps, share)``, ``share`` being the model's part
+    of the month's apps.  The month is that of the latest scrape's landing.
+    Apps reduce to their latest scrape and then to counts per month and
+    model, both map-side; the share is a window over those few counts.
+    """
+    from marketlens.operators.clean import latest_per_key
+
+    require_columns(listings, "app_id", "scraped_at", "landed_at", "pricing_hint")
+    latest = latest_per_key(listings.select("app_id", "scraped_at", "landed_at", "pricing_hint"), "app_id", "scraped_at")
+    tz = listings.sparkSession.conf.get("spark.sql.session.timeZone")
+    month = F.date_format(F.to_utc_timestamp("landed_at", tz), "yyyy-MM")
+    counts = latest.groupBy(month.alias("month"), pricing_model("pricing_hint").alias("pricing_model")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("apps")
+    )
+    total = F.sum("apps").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("apps") / total)

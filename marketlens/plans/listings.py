@@ -411,3 +411,27 @@ SELECT developer, count(*)::BIGINT AS apps,
        sum(CASE WHEN {finite_sql('reviews_num')} THEN reviews_num END) AS total_reviews
 FROM c WHERE developer IS NOT NULL GROUP BY developer
 """
+
+
+def pricing_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing month: apps by the pricing model of their latest scrape."""
+    from marketlens.operators import quality
+
+    return quality.pricing_model_mix(listings(spark, tables_dir))
+
+
+PRICING_MODEL_MIX_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY scraped_at DESC) AS rn
+                 FROM app_listings) WHERE rn = 1),
+c AS (
+  SELECT strftime(landed_at AT TIME ZONE 'UTC', '%Y-%m') AS month,
+         CASE WHEN pricing_hint IS NULL OR regexp_matches(pricing_hint, '^\\s*$') THEN 'none'
+              WHEN regexp_matches(pricing_hint, '(?i)\\bfree\\s+trial\\b') THEN 'free_trial'
+              WHEN regexp_matches(pricing_hint, '(?i)\\bfree\\s+plan\\b') THEN 'free_plan'
+              WHEN regexp_matches(pricing_hint, '(?i)^\\s*free(\\s+to\\s+install)?\\s*$') THEN 'free'
+              ELSE 'other' END AS pricing_model
+  FROM latest),
+g AS (SELECT month, pricing_model, count(*)::BIGINT AS apps FROM c GROUP BY ALL)
+SELECT month, pricing_model, apps, apps / sum(apps) OVER (PARTITION BY month) AS share FROM g
+"""

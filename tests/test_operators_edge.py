@@ -379,3 +379,14 @@ def test_previous_values_in_small_chunks(spark):
     assert joined.count() == 3000
     bad = joined.where(~F.col("prev_t").eqNullSafe(F.col("et")) | ~F.col("prev_v").eqNullSafe(F.col("ev")))
     assert bad.count() == 0
+
+
+def test_pricing_model_classes(spark):
+    from marketlens.operators.quality import pricing_model
+
+    hints = ["Free plan available", "free  PLAN", "14-day free trial", "FREE TRIAL", "Free", " free to install ",
+             "Price varies", "", "  ", None, "Free plan available. Additional charges may apply.", "freebie"]
+    df = spark.createDataFrame([(h,) for h in hints], "h string")
+    got = [r["m"] for r in df.select(pricing_model("h").alias("m")).collect()]
+    assert got == ["free_plan", "free_plan", "free_trial", "free_trial", "free", "free", "other", "none", "none",
+                   "none", "free_plan", "other"]
