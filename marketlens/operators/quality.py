@@ -228,3 +228,28 @@ def pricing_model_mix(listings: DataFrame) -> DataFrame:
     )
     total = F.sum("apps").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("apps") / total)
+
+
+def review_velocity(listings: DataFrame) -> DataFrame:
+    """Per app with finite review counts at two or more scrape times: the
+    reviews gained between its first and last such scrape, the days between
+    them, and reviews per day.  ``min_by`` / ``max_by`` merge map-side."""
+    require_columns(listings, "app_id", "scraped_at", "reviews_num")
+    ok = is_finite(F.col("reviews_num"))
+    ts = F.when(ok, F.col("scraped_at"))
+    r = F.when(ok, F.col("reviews_num"))
+    per_app = listings.groupBy("app_id").agg(
+        F.min(ts).alias("first_scraped_at"),
+        F.max(ts).alias("last_scraped_at"),
+        F.min_by(r, ts).alias("_first"),
+        F.max_by(r, ts).alias("_last"),
+    )
+    days = (F.unix_micros("last_scraped_at") - F.unix_micros("first_scraped_at")) / F.lit(8.64e10)
+    return (
+        per_app.where(F.col("last_scraped_at") > F.col("first_scraped_at"))
+        .select(
+            "app_id", "first_scraped_at", "last_scraped_at",
+            (F.col("_last") - F.col("_first")).alias("reviews_gained"), days.alias("days"),
+        )
+        .withColumn("reviews_per_day", F.col("reviews_gained") / F.col("days"))
+    )

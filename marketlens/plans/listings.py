@@ -435,3 +435,23 @@ c AS (
 g AS (SELECT month, pricing_model, count(*)::BIGINT AS apps FROM c GROUP BY ALL)
 SELECT month, pricing_model, apps, apps / sum(apps) OVER (PARTITION BY month) AS share FROM g
 """
+
+
+def review_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per app: reviews gained per day between its first and last scrape."""
+    from marketlens.operators import quality
+
+    return quality.review_velocity(measured_listings(spark, tables_dir))
+
+
+REVIEW_VELOCITY_SQL = f"""
+WITH f AS (SELECT app_id, scraped_at, reviews_num FROM ({MEASURED_LISTINGS_SQL}) m
+           WHERE {finite_sql('reviews_num')}),
+a AS (SELECT app_id, min(scraped_at) AS first_scraped_at, max(scraped_at) AS last_scraped_at,
+             arg_min(reviews_num, scraped_at) AS r0, arg_max(reviews_num, scraped_at) AS r1
+      FROM f GROUP BY app_id)
+SELECT app_id, first_scraped_at, last_scraped_at, r1 - r0 AS reviews_gained,
+       (epoch_us(last_scraped_at) - epoch_us(first_scraped_at)) / 8.64e10 AS days,
+       (r1 - r0) / ((epoch_us(last_scraped_at) - epoch_us(first_scraped_at)) / 8.64e10) AS reviews_per_day
+FROM a WHERE last_scraped_at > first_scraped_at
+"""
