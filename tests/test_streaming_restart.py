@@ -93,3 +93,33 @@ def test_scaling_counts_copies_across_batches_once(spark, sf0001, scratch):
         for c in ("median_seconds", "speedup", "efficiency"):
             a, b = got[k][c], e[c]
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (k, c, a, b)
+
+
+def test_long_running_stream_stops_cleanly(spark, sf0001, scratch):
+    import threading
+    import time
+
+    from marketlens.operators.profile import positive_range
+    from marketlens.sources import versioned
+
+    listings = read_table(spark, sf0001, "app_listings")
+    src, table, ckpt = f"{scratch}/src", f"{scratch}/t", f"{scratch}/c"
+    _land(listings, src, "a")
+    done = {}
+
+    def run():
+        done["result"] = jobs.stream_profile(spark, f"{src}/*", table, ckpt, processing_time="1 second")
+
+    worker = threading.Thread(target=run)
+    worker.start()
+    deadline = time.time() + 120
+    while versioned.latest(spark, table, "profile") is None and time.time() < deadline:
+        time.sleep(1)
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(timeout=60)
+    assert not worker.is_alive()
+    row = done["result"].collect()[0]
+    rng = positive_range(clean.coerce_numeric(listings)).collect()[0]
+    assert row["rows"] == listings.count()
+    assert (row["min_rating"], row["max_rating"]) == (rng["min_rating"], rng["max_rating"])
