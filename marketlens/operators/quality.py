@@ -1,8 +1,11 @@
-"""Data-quality views of the landed listings: developer name spellings,
-rating drift between scrapes, and per-file quality shares.
-
-All three are aggregates that combine map-side, so a developer, app or file
-holding a large share of the rows is reduced per task before any shuffle.
+"""Data-quality and listing-history views of the landed listings.
+
+Developer name spellings and portfolios, rating drift, consecutive-scrape
+steps and the biggest moves, review velocity, late scrapes, per-file quality
+and the pricing-model mix.  Per-key results are aggregates that combine
+map-side, so a developer, app or file holding a large share of the rows is
+reduced per task before any shuffle; the ordered ones (late scrapes,
+consecutive steps) run in bounded chunks per app (see ``ordered``).
 """
 
 from __future__ import annotations
