@@ -256,3 +256,15 @@ def review_velocity(listings: DataFrame) -> DataFrame:
         )
         .withColumn("reviews_per_day", F.col("reviews_gained") / F.col("days"))
     )
+
+
+def fastest_growing_apps(velocity: DataFrame, k: int = 20, min_days: float = 7.0) -> DataFrame:
+    """The ``k`` apps gaining reviews fastest, among apps observed over at
+    least ``min_days`` days (so two scrapes an hour apart do not dominate).
+    Ranked by reviews per day, then app id; a top-k sort."""
+    require_columns(velocity, "app_id", "days", "reviews_per_day")
+    eligible = velocity.where((F.col("days") >= min_days) & F.col("reviews_per_day").isNotNull())
+    order = [F.col("reviews_per_day").desc(), F.col("app_id")]
+    top = eligible.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select("rank", "app_id", "reviews_gained", "days", "reviews_per_day")

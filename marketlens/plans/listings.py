@@ -455,3 +455,19 @@ SELECT app_id, first_scraped_at, last_scraped_at, r1 - r0 AS reviews_gained,
        (r1 - r0) / ((epoch_us(last_scraped_at) - epoch_us(first_scraped_at)) / 8.64e10) AS reviews_per_day
 FROM a WHERE last_scraped_at > first_scraped_at
 """
+
+
+def fastest_growing_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 apps gaining reviews fastest over at least a week of scrapes."""
+    from marketlens.operators import quality
+
+    return quality.fastest_growing_apps(review_velocity(spark, tables_dir), 20, 7.0)
+
+
+FASTEST_GROWING_APPS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY reviews_per_day DESC, app_id))::INTEGER AS rank,
+       app_id, reviews_gained, days, reviews_per_day
+FROM ({REVIEW_VELOCITY_SQL}) v
+WHERE days >= 7 AND reviews_per_day IS NOT NULL
+ORDER BY rank LIMIT 20
+"""
