@@ -25,7 +25,7 @@ JOBS = {
             "latest_listings", "invalid_measures", "developer_name_variants", "rating_drift", "file_quality",
             "late_scrapes", "rating_steps",
             "biggest_rating_moves", "developer_portfolio", "pricing_model_mix",
-            "review_velocity", "fastest_growing_apps",
+            "review_velocity", "fastest_growing_apps", "file_overlap",
         ]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",

@@ -268,3 +268,42 @@ def fastest_growing_apps(velocity: DataFrame, k: int = 20, min_days: float = 7.0
     top = eligible.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", "app_id", "reviews_gained", "days", "reviews_per_day")
+
+
+def file_overlap(listings: DataFrame, source_files: DataFrame) -> DataFrame:
+    """Per landed file: its previous file by landing time (ties by file id),
+    the file's distinct apps, and how many of them the previous file held.
+
+    The previous file comes from a chunked ordered pass over the manifest
+    (no single window over all files), and shared apps from an equi-join on
+    (file, app), so no pairs of apps are listed.  ``prev_file_id`` and
+    ``shared_apps`` are NULL for the first file.
+    """
+    from marketlens.operators.ordered import previous_values
+
+    require_columns(listings, "file_id", "app_id")
+    require_columns(source_files, "file_id", "landed_at")
+    files = source_files.select("file_id", "landed_at", F.lit(0).alias("_all"))
+    prev = previous_values(files, "_all", "landed_at", ["file_id"], tiebreak="file_id").select(
+        "file_id", "prev_file_id"
+    )
+    apps = listings.select("file_id", "app_id").distinct()
+    app_counts = apps.groupBy("file_id").agg(F.count(F.lit(1)).alias("apps"))
+    earlier = apps.select(F.col("file_id").alias("prev_file_id"), "app_id")
+    shared = (
+        apps.join(prev.where(F.col("prev_file_id").isNotNull()), "file_id")
+        .join(earlier, ["prev_file_id", "app_id"], "left_semi")
+        .groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("shared"))
+    )
+    return (
+        prev.join(app_counts, "file_id", "left")
+        .join(shared, "file_id", "left")
+        .select(
+            "file_id", "prev_file_id",
+            F.coalesce("apps", F.lit(0)).cast("bigint").alias("apps"),
+            F.when(F.col("prev_file_id").isNotNull(), F.coalesce("shared", F.lit(0))).cast("bigint").alias(
+                "shared_apps"
+            ),
+        )
+    )

@@ -471,3 +471,23 @@ FROM ({REVIEW_VELOCITY_SQL}) v
 WHERE days >= 7 AND reviews_per_day IS NOT NULL
 ORDER BY rank LIMIT 20
 """
+
+
+def file_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: how many of its apps the previously landed file held."""
+    from marketlens.operators import quality
+
+    return quality.file_overlap(listings(spark, tables_dir), read_table(spark, tables_dir, "source_files"))
+
+
+FILE_OVERLAP_SQL = """
+WITH f AS (SELECT file_id, lag(file_id) OVER (ORDER BY landed_at, file_id) AS prev_file_id FROM source_files),
+a AS (SELECT DISTINCT file_id, app_id FROM app_listings),
+c AS (SELECT file_id, count(*) AS apps FROM a GROUP BY file_id),
+s AS (SELECT f.file_id, count(*) AS shared
+      FROM f JOIN a ON a.file_id = f.file_id JOIN a p ON p.file_id = f.prev_file_id AND p.app_id = a.app_id
+      GROUP BY f.file_id)
+SELECT f.file_id, f.prev_file_id, coalesce(c.apps, 0)::BIGINT AS apps,
+       CASE WHEN f.prev_file_id IS NOT NULL THEN coalesce(s.shared, 0) END::BIGINT AS shared_apps
+FROM f LEFT JOIN c USING (file_id) LEFT JOIN s USING (file_id)
+"""

@@ -390,3 +390,18 @@ def test_pricing_model_classes(spark):
     got = [r["m"] for r in df.select(pricing_model("h").alias("m")).collect()]
     assert got == ["free_plan", "free_plan", "free_trial", "free_trial", "free", "free", "other", "none", "none",
                    "none", "free_plan", "other"]
+
+
+def test_previous_values_with_ties_and_chunks(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.ordered import previous_values
+
+    # Many equal order values, broken by a second column.
+    rows = [(0, float(i // 7), i) for i in range(700)]
+    df = spark.createDataFrame(rows, "k long, t double, id long")
+    got = previous_values(df, "k", "t", ["id"], chunk_rows=30, tiebreak="id")
+    exp = df.withColumn("e", F.lag("id").over(Window.partitionBy("k").orderBy("t", "id")))
+    joined = got.join(exp, ["k", "t", "id"])
+    assert joined.count() == 700
+    assert joined.where(~F.col("prev_id").eqNullSafe(F.col("e"))).count() == 0
