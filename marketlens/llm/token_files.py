@@ -28,7 +28,7 @@ from marketlens.llm.shared import send_package
 from marketlens.llm.words import text_buffers
 
 BLOCK_IDS = 1 << 20
-CACHED_CHUNKS = 600_000
+CACHED_CHUNKS = 1_000_000
 CACHED_BYTES = 64
 SLICE_TEXTS = 256
 
@@ -41,20 +41,21 @@ _PLACES = np.arange(4, dtype=np.uint8)
 
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """``(ids_by_rank, control, data)`` of an array of unsigned 32-bit ids."""
-    ordered = np.sort(ids)
-    edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ids) else np.zeros(0, dtype=np.int64)
-    distinct, counts = ordered[edges], np.diff(np.append(edges, len(ids)))
-    by_rank = np.argsort(-counts, kind="stable")
-    rank_of = np.empty(len(distinct), dtype=np.uint32)
-    rank_of[by_rank] = np.arange(len(distinct), dtype=np.uint32)
-    ranks = rank_of[np.searchsorted(distinct, ids)]
+    """``(ids_by_rank, control, data)`` of an array of unsigned 32-bit ids.
+
+    Takes memory in proportion to the largest id, a tokenizer's vocabulary.
+    """
+    counts = np.bincount(ids, minlength=1)
+    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank_of = np.zeros(len(counts), dtype=np.uint32)
+    rank_of[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
+    ranks = rank_of[ids]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-(-len(ids) // 4) * 4, dtype=np.uint8)
     padded[: len(ids)] = extra
     control = padded.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)
     data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[_PLACES <= extra[:, None]]
-    return distinct[by_rank].astype("<u4").tobytes(), control.sum(axis=1, dtype=np.uint8).tobytes(), data.tobytes()
+    return by_rank.astype("<u4").tobytes(), control.sum(axis=1, dtype=np.uint8).tobytes(), data.tobytes()
 
 
 def decode_ids(n: int, ids_by_rank: bytes, control: bytes, data: bytes) -> np.ndarray:
