@@ -8,9 +8,10 @@ siblings, and only what the whole family lacks reaches the parent's siblings.
 
 Each leaf then spends its budget on epochs: whole passes over its documents,
 and the first documents of one more pass whose order is drawn from a seed.
-That order is never sorted as a whole.  Documents fall into ``BINS`` bins by
-their random key, the bins' token sums show in which bin the budget ends, and
-only the documents of that bin are ranked.
+That order is never sorted as a whole.  Documents fall into bins by their
+random draw, the bins' token sums show in which bin the budget ends, and only
+the documents of that bin are ranked, to find the draw at which it ends.  The
+texts themselves are then filtered in place and never shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.shared import saved
 
-BINS = 4096
+BIN_BITS = 12
 MAX_EPOCHS = 2
 LEVELS = ("domain", "lang", "source")
 WEIGHTS = {
@@ -111,44 +112,44 @@ def mix_to_weights(
     made = "domain" in levels and "domain" not in documents.columns
     if made:
         rows = rows.withColumn("domain", length_domain("n_tokens"))
-    rows = rows.withColumn("__leaf", _node(levels))
-    sizes = saved(
-        rows.groupBy("__leaf", *levels).agg(F.sum("n_tokens").alias("tokens"))
+    rows = rows.withColumns({"__leaf": _node(levels), "__key": F.xxhash64("doc_id", "text")})
+    sizes = saved(rows.select("__leaf", "__key", "n_tokens", *levels), "document-sizes")
+    leaves = saved(
+        sizes.groupBy("__leaf", *levels).agg(F.sum("n_tokens").alias("tokens"))
         .withColumn("supply", F.col("tokens") * max_epochs),
         "leaf-sizes",
     )
     if budget is None:
-        budget = sizes.agg(F.sum("tokens")).first()[0] or 0
+        budget = leaves.agg(F.sum("tokens")).first()[0] or 0
     # Whole passes, and the tokens left for one more.  Rounding guards full supply.
     granted = F.floor(F.col("budget") + 1e-6)
     passes = F.coalesce(F.floor(F.try_divide(granted, F.col("tokens"))), F.lit(1))
     plan = saved(
-        leaf_budgets(sizes, levels, weights, budget).withColumnRenamed("node", "__leaf")
-        .join(sizes.select("__leaf", "tokens"), "__leaf")
+        leaf_budgets(leaves, levels, weights, budget).withColumnRenamed("node", "__leaf")
+        .join(leaves.select("__leaf", "tokens"), "__leaf")
         .select("__leaf", passes.cast("int").alias("__passes"), (granted - passes * F.col("tokens")).alias("__rest")),
         "leaf-plan",
     )
-    drawn = rows.join(plan, "__leaf").withColumn("__draw", F.xxhash64(F.lit(seed), "__passes", "doc_id", "text"))
-    drawn = drawn.withColumn("__bin", F.shiftrightunsigned("__draw", 52).cast("int"))
-    by_bin = Window.partitionBy("__leaf").orderBy("__bin").rowsBetween(Window.unboundedPreceding, 0)
-    ends = saved(
-        drawn.groupBy("__leaf", "__bin", "__rest").agg(F.sum("n_tokens").alias("tokens"))
-        .withColumn("until", F.sum("tokens").over(by_bin))
-        .where("until > __rest")
-        .groupBy("__leaf").agg(F.min(F.struct("__bin", (F.col("until") - F.col("tokens")).alias("before"))).alias("end"))
-        .select("__leaf", F.col("end.__bin").alias("__end"), F.col("end.before").alias("__before")),
-        "leaf-ends",
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__passes", "__key"), 1)
+    drawn = sizes.join(plan.where("__rest > 0"), "__leaf").select(
+        "__leaf", "__rest", "n_tokens", draw.alias("draw"), F.shiftright(draw, 63 - BIN_BITS).alias("bin")
     )
-    split = drawn.join(ends, "__leaf", "left")
-    whole = split.where("__end IS NULL OR __bin <> __end").withColumn(
-        "__extra", F.coalesce(F.col("__bin") < F.col("__end"), F.lit(True)) & (F.col("__rest") > 0)
+    in_order = Window.partitionBy("__leaf").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    last_bins = (
+        drawn.groupBy("__leaf", "bin", "__rest").agg(F.sum("n_tokens").alias("tokens"))
+        .withColumn("until", F.sum("tokens").over(in_order))
+        .where("until > __rest")
+        .groupBy("__leaf").agg(F.min(F.struct("bin", (F.col("until") - F.col("tokens")).alias("before"))).alias("last"))
+        .select("__leaf", "last.*")
     )
-    in_order = Window.partitionBy("__leaf").orderBy("__draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    last = split.where("__bin = __end").withColumn(
-        "__extra", (F.col("__before") + F.sum("n_tokens").over(in_order) <= F.col("__rest")) & (F.col("__rest") > 0)
+    # Equal draws are copies of one row; the range frame takes or leaves them together.
+    running = F.sum("n_tokens").over(Window.partitionBy("__leaf").orderBy("draw"))
+    ends = (
+        drawn.join(last_bins, ["__leaf", "bin"]).withColumn("until", F.col("before") + running)
+        .where("until > __rest").groupBy("__leaf").agg(F.min("draw").alias("__end"))
     )
-    chosen = whole.unionByName(last)
-    copies = F.col("__passes") + F.col("__extra").cast("int")
-    out = chosen.withColumn("__copies", copies).where("__copies > 0")
+    plan = saved(plan.join(ends, "__leaf", "left"), "leaf-ends")
+    extra = F.coalesce(draw < F.col("__end"), F.lit(False)).cast("int")
+    out = rows.join(plan, "__leaf").withColumn("__copies", F.col("__passes") + extra).where("__copies > 0")
     out = out.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("__copies") - 1)))
     return out.drop(*[c for c in out.columns if c.startswith("__")])
