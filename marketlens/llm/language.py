@@ -130,11 +130,12 @@ def predict_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray
         first = bounds + 2 * np.arange(high - low + 1)
         for buckets in _buckets(spaced):
             size = len(spaced) - len(buckets) + 1
-            until = np.maximum(first[1:] - size + 1, first[:-1])
+            since = np.minimum(first[:-1], len(buckets))
+            until = np.maximum(first[1:] - size + 1, since)
             for k in range(len(model.languages)):
                 running = np.concatenate([[0.0], np.cumsum(model.table[:, k][buckets], dtype=np.float64)])
-                sums[low:high, k] += running[until] - running[first[:-1]]
-            counts[low:high] += until - first[:-1]
+                sums[low:high, k] += running[until] - running[since]
+            counts[low:high] += until - since
         low = high
     scores = _softmax((sums / np.maximum(counts - 1, 1)[:, None] + model.bias) / model.temperature)
     return scores.argmax(axis=1), scores.max(axis=1)
