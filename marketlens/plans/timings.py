@@ -48,16 +48,14 @@ def fit_timing_test(
     levels=(1, 2, 4, 8),
     repeats: int = 3,
 ) -> DataFrame:
-    """Time repeated MLlib ridge fits (at most 5 iterations) per parallelism level.
+    """Time repeated MLlib ridge fits (at most 5 iterations) under each level's label.
 
-    The training set is held in memory with as many partitions as the highest
-    level, each level coalesces it to its own count, and it is released after
-    the last fit.  The returned frame is materialised before the release.
+    The training set is held in memory in its own partitions and released
+    after the last fit.  The returned frame is materialised before that.
     """
     train = (
         clean.finite_cases(measured_listings(spark, tables_dir))
         .select(F.col("reviews_num").alias("feature"), F.col("rating_num").alias("label"))
-        .repartition(max(levels))
         .persist()
     )
     try:
@@ -87,7 +85,7 @@ GROUP BY run_id, job, cores
 
 SCALING_METRICS_SQL = f"""
 WITH m AS ({TRIMMED_MEDIAN_SQL}),
-b AS (SELECT *, arg_min(median_seconds, cores) OVER (PARTITION BY run_id, job) AS base FROM m)
+b AS (SELECT *, first_value(median_seconds) OVER (PARTITION BY run_id, job ORDER BY cores) AS base FROM m)
 SELECT run_id, job, cores, median_seconds,
        CASE WHEN median_seconds <> 0 THEN base / median_seconds END AS speedup,
        CASE WHEN median_seconds <> 0 THEN base / median_seconds / cores END AS efficiency

@@ -286,10 +286,10 @@ def test_exact_median_matches_spark_median(spark):
            for r in df.groupBy("run_id", "job").agg(F.count("seconds").alias("n"), F.median("seconds").alias("m")).collect()}
     # A coarse sketch keeps the band narrow relative to the groups; the
     # window path is checked on its own too.
-    for bracket in (True, False):
+    for digits in (0, 2):
         got = {(r["run_id"], r["job"]): (r["n"], r["median"])
                for r in scaling.exact_median(
-                   df, ["run_id", "job"], "seconds", accuracy=50, bracket=bracket, small_group=10).collect()}
+                   df, ["run_id", "job"], "seconds", digits=digits).collect()}
         assert got.keys() == exp.keys()
         for k, (n, m) in exp.items():
             assert got[k][0] == n
@@ -300,9 +300,9 @@ def test_exact_median_with_a_heavily_tied_group(spark):
     # One group where most values equal the median, plus a small group.
     rows = [(1, "hot", 5.0)] * 3000 + [(1, "hot", float(i)) for i in range(1000)] + [(2, "small", 1.0), (2, "small", 2.0)]
     df = spark.createDataFrame(rows, "run_id long, job string, seconds double")
-    for small in (None, 10**6):
+    for digits in (0, 2):
         got = {r["job"]: r["median"]
-               for r in scaling.exact_median(df, ["run_id", "job"], "seconds", accuracy=100, small_group=small).collect()}
+               for r in scaling.exact_median(df, ["run_id", "job"], "seconds", digits=digits).collect()}
         assert got == {"hot": 5.0, "small": 1.5}
 
 
@@ -405,3 +405,11 @@ def test_previous_values_with_ties_and_chunks(spark):
     joined = got.join(exp, ["k", "t", "id"])
     assert joined.count() == 700
     assert joined.where(~F.col("prev_id").eqNullSafe(F.col("e"))).count() == 0
+
+
+def test_kmeans_without_training_rows(spark):
+    from marketlens.operators import clustering
+
+    none = spark.createDataFrame([], "app_id long, scraped_at timestamp, rating_num double, reviews_num double")
+    assert clustering.cluster_centers(none).count() == 0
+    assert clustering.kmeans_assignments(none).count() == 0

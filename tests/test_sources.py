@@ -103,6 +103,27 @@ def test_ingest_quarantines_and_reruns(spark, scratch):
     assert set(q) == {"c.xlsx", "noext"} and "xlsx" in q["c.xlsx"]
 
 
+def test_missing_file_is_quarantined(spark, scratch):
+    _write(_rows(spark).where("file_id = 10"), "csv", f"{scratch}/in/a.csv")
+    manifest = spark.createDataFrame([(10, "a.csv"), (14, "gone.csv")], "file_id long, path string")
+    for _ in range(2):
+        assert ingest.ingest_listings(spark, manifest, f"{scratch}/in", f"{scratch}/table").count() == 2
+        reasons = {r["path"]: r["reason"] for r in ingest.quarantine(spark, f"{scratch}/table").collect()}
+        assert reasons == {"gone.csv": "file is missing"}
+
+
+def test_half_written_marker_is_no_commit(spark, scratch):
+    import os
+
+    from marketlens.sources import versioned
+
+    os.makedirs(f"{scratch}/t/_commits/batch-1-stopped/_temporary")
+    assert not versioned.has_key(spark, f"{scratch}/t", "batch-1")
+    versioned.write_version(spark.range(3), f"{scratch}/t", key="batch-1", version="batch-1-again")
+    assert versioned.has_key(spark, f"{scratch}/t", "batch-1")
+    assert not versioned.has_key(spark, f"{scratch}/t", "batch-2")
+
+
 def test_uncommitted_write_is_invisible(spark, scratch):
     table = f"{scratch}/t"
     v1 = versioned.write_version(spark.range(3), table)
