@@ -7,8 +7,10 @@ optional decimal point and exponent, or the words NaN and Infinity.  Anything
 else (thousands separators, comma decimals, unit suffixes, words) is NULL.
 
 Spark's own string-to-double cast is more permissive than that (it also takes
-Java forms such as ``'4.5d'`` and hexadecimal ``'0x1p3'``), so the cast is
-guarded by a pattern that admits only the forms above.
+Java forms such as ``'4.5d'`` and hexadecimal ``'0x1p3'``), so only text that
+a pattern of the forms above extracts is cast.  The expression reads its column
+once and is NULL for NULL, which lets the planner ask the scan for rows with
+text.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ NUMBER_TEXT_PATTERN = (
     r"^[\x00-\x20]*("
     r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
     r"|(?i:nan)"
-    r")[\x00-\x20]*$"
+    r")[\x00-\x20]*\z"
 )
 
 
@@ -37,16 +39,14 @@ def is_number_text(c: str | Column) -> Column:
 
 def lenient_double(c: str | Column) -> Column:
     """Text to double; NULL for NULL and for text that is not a plain number."""
-    col = _col(c)
-    return F.when(is_number_text(col), col.try_cast("double"))
+    return F.regexp_extract(_col(c), NUMBER_TEXT_PATTERN, 0).try_cast("double")
 
 
 def is_finite(c: str | Column) -> Column:
     """Not NULL, not NaN and not an infinity."""
-    col = _col(c)
-    return (
-        col.isNotNull()
-        & ~F.isnan(col)
-        & (col != F.lit(float("inf")))
-        & (col != F.lit(float("-inf")))
-    )
+    return F.coalesce(below_infinity(c), F.lit(False))
+
+
+def below_infinity(c: str | Column) -> Column:
+    """``is_finite`` for filters: NULL, not false, where the value is NULL."""
+    return F.abs(_col(c)) < F.lit(float("inf"))

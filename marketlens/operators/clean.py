@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.numeric import is_finite, lenient_double
+from marketlens.functions.numeric import below_infinity, is_finite, lenient_double
 
 
 def require_columns(df: DataFrame, *cols: str) -> None:
@@ -51,7 +51,7 @@ def finite_cases(df: DataFrame, cols=("rating_num", "reviews_num")) -> DataFrame
     require_columns(df, *cols)
     cond = F.lit(True)
     for c in cols:
-        cond = cond & is_finite(F.col(c))
+        cond = cond & below_infinity(c)
     return df.where(cond)
 
 

@@ -77,8 +77,13 @@ def rating_drift(listings: DataFrame) -> DataFrame:
 
 def file_quality(listings: DataFrame, source_files: DataFrame) -> DataFrame:
     """Per landed file: rows, repeated rows, and rows with unusable rating or
-    review-count text (present, not blank, yet not a finite number)."""
-    require_columns(listings, "file_id", "rating", "reviews_count")
+    review-count text (present, not blank, yet not a finite number).
+
+    An app is scraped once at a time, so rows of a file that agree in app,
+    scrape time and measures are copies; long text columns are not compared.
+    """
+    compared = ["file_id", "app_id", "scraped_at", "rating", "reviews_count"]
+    require_columns(listings, *compared)
 
     def unusable(c: str) -> Column:
         raw = F.col(c)
@@ -86,7 +91,7 @@ def file_quality(listings: DataFrame, source_files: DataFrame) -> DataFrame:
         present = raw.isNotNull() & ~raw.rlike(r"^[\x00-\x20]*$")
         return F.when(present & ~is_finite(parsed), 1).otherwise(0)
 
-    copies = listings.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("_c"))
+    copies = listings.groupBy(*compared).agg(F.count(F.lit(1)).alias("_c"))
     per_file = copies.groupBy("file_id").agg(
         F.sum("_c").alias("rows"),
         F.sum(F.col("_c") - 1).alias("repeated_rows"),

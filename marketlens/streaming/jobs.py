@@ -9,7 +9,7 @@ declared schema.  Sinks:
 * the running profile is a streaming aggregate whose three-number state lives
   in the checkpoint;
 * jobs whose result is recomputed or merged per batch use ``foreachBatch``
-  and write committed versions keyed by batch id (see
+  and write committed versions keyed by stream and batch (see
   ``marketlens.sources.versioned``): a batch replayed after a restart finds
   its key committed and is skipped.
 
@@ -62,7 +62,7 @@ def stream_ingest_listings(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Append arriving listing rows, with parsed measures, to ``table``."""
@@ -77,7 +77,7 @@ def stream_invalid_measures(
     source: str,
     quarantine: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Report unusable rating and review-count text of arriving rows to a
@@ -99,12 +99,32 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def _batch_writer(table: str, kind: str, build):
-    """A foreachBatch function committing ``build(batch_df, batch_id)`` once per batch id."""
+def _batch_keys(table: str, checkpoint: str):
+    """Names for the batches that one stream writes to ``table``.
+
+    A batch keeps its name over restarts.  A stream with another checkpoint
+    counts its batches from 0 again, so names begin with the stream's number
+    among those that have written to the table.
+    """
+    number: list[int] = []
+
+    def key(spark: SparkSession, batch_id: int) -> str:
+        if not number:
+            # Spark records the stream's lasting id here when it first starts.
+            stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+            number.append(versioned.writer_number(spark, table, stream))
+        return f"{number[0]:06d}-{batch_id:012d}"
+
+    return key
+
+
+def _batch_writer(table: str, checkpoint: str, kind: str, build):
+    """A foreachBatch function committing ``build(batch_df, batch_id)`` once per batch."""
+    name = _batch_keys(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        key = f"{batch_id:012d}"
+        key = name(spark, batch_id)
         if versioned.has_key(spark, table, key):
             return
         out = build(batch, batch_id)
@@ -119,7 +139,7 @@ def stream_profile(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
 ) -> DataFrame:
     """Running row count and positive rating range over all rows so far."""
@@ -136,7 +156,7 @@ def stream_profile(
             F.coalesce("max_rating", F.lit(DEFAULT_MAX_RATING)).alias("max_rating"),
         ).coalesce(1)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, "profile", build))
+    writer = running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, checkpoint, "profile", build))
     run(writer, checkpoint, processing_time)
     return current(spark, table, PROFILE_SCHEMA, "profile")
 
@@ -168,7 +188,7 @@ def stream_latest_listings(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
@@ -182,10 +202,11 @@ def stream_latest_listings(
     rows and replays never make an older scrape win.
     """
     rows = read_stream(spark, source, APP_LISTINGS, files_per_batch)
+    name = _batch_keys(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        key = f"{batch_id:012d}"
+        key = name(sp, batch_id)
         if not versioned.has_key(sp, table, key):
             versioned.write_version(
                 clean.latest_per_key(batch, "app_id", "scraped_at"), table, kind=LATEST_DELTA, key=key,
@@ -215,7 +236,7 @@ def stream_frequent_itemsets(
     table: str,
     checkpoint: str,
     min_support: float = patterns.DEVELOPER_SUPPORT,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
@@ -230,10 +251,11 @@ def stream_frequent_itemsets(
     baskets_table = f"{table.rstrip('/')}/baskets"
     result_table = f"{table.rstrip('/')}/itemsets"
     rows = read_stream(spark, source, APP_LISTINGS, files_per_batch)
+    name = _batch_keys(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        key = f"{batch_id:012d}"
+        key = name(sp, batch_id)
         if not versioned.has_key(sp, baskets_table, key):
             versioned.write_version(
                 patterns.developer_baskets(batch).select("items"), baskets_table, kind="baskets", key=key,
@@ -281,7 +303,7 @@ def stream_scaling_metrics(
     source: str,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     processing_time: str | None = None,
     compact_every: int = 8,
 ) -> DataFrame:
@@ -296,10 +318,11 @@ def stream_scaling_metrics(
     log_table = f"{table.rstrip('/')}/measurements"
     result_table = f"{table.rstrip('/')}/runs"
     rows = read_stream(spark, source, FIT_TIMINGS, files_per_batch)
+    name = _batch_keys(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sp = batch.sparkSession
-        key = f"{batch_id:012d}"
+        key = name(sp, batch_id)
         if not versioned.has_key(sp, log_table, key):
             versioned.write_version(
                 scaling.distinct_measurements(batch), log_table, kind="measurements", key=key,

@@ -353,7 +353,7 @@ def test_later_min_in_small_chunks(spark):
     # One key holds most rows, so it is cut into many chunks.
     rows = [(1 if rng.random() < 0.7 else rng.randint(2, 20), float(i), float(rng.randint(0, 500))) for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, t double, v double")
-    got = later_min(df, "k", "t", "v", out="m", chunk_rows=50)
+    got = later_min(df, "k", "t", "v", out="m", width=50)
     w = Window.partitionBy("k").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, -1)
     exp = df.withColumn("e", F.min("v").over(w))
     joined = got.join(exp, ["k", "t", "v"])
@@ -372,7 +372,7 @@ def test_previous_values_in_small_chunks(spark):
     rows = [(1 if rng.random() < 0.7 else rng.randint(2, 20), float(i), rng.choice([None, float(rng.randint(0, 9))]))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k long, t double, v double")
-    got = previous_values(df, "k", "t", ["v"], chunk_rows=40)
+    got = previous_values(df, "k", "t", ["v"], width=40)
     w = Window.partitionBy("k").orderBy("t")
     exp = df.withColumn("et", F.lag("t").over(w)).withColumn("ev", F.lag("v").over(w))
     joined = got.join(exp, ["k", "t"])
@@ -400,7 +400,7 @@ def test_previous_values_with_ties_and_chunks(spark):
     # Many equal order values, broken by a second column.
     rows = [(0, float(i // 7), i) for i in range(700)]
     df = spark.createDataFrame(rows, "k long, t double, id long")
-    got = previous_values(df, "k", "t", ["id"], chunk_rows=30, tiebreak="id")
+    got = previous_values(df, "k", "t", ["id"], width=5, tiebreak="id")
     exp = df.withColumn("e", F.lag("id").over(Window.partitionBy("k").orderBy("t", "id")))
     joined = got.join(exp, ["k", "t", "id"])
     assert joined.count() == 700

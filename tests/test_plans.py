@@ -65,3 +65,18 @@ def test_ridge_reads_two_columns(spark, sf0001):
 def test_developer_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(listings.non_empty_text(spark, sf0001))
     assert "IsNotNull(developer)" in text
+
+
+def test_training_filter_reaches_the_scan(spark, sf0001):
+    text = plan_text(models.linear_regression(spark, sf0001))
+    assert "IsNotNull(rating)" in text and "IsNotNull(reviews_count)" in text
+
+
+def test_file_quality_reads_no_long_text(spark, sf0001):
+    text = plan_text(listings.file_quality(spark, sf0001))
+    assert "description" not in text
+
+
+def test_isotonic_scores_in_one_scan(spark, sf0001):
+    text = plan_text(models.isotonic_predict(spark, sf0001))
+    assert len(re.findall(r"app_listings\.parquet", text)) == 1 and "Join" not in text

@@ -112,6 +112,32 @@ def test_missing_file_is_quarantined(spark, scratch):
         assert reasons == {"gone.csv": "file is missing"}
 
 
+def test_columns_are_matched_by_header(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    # Made-up files: one in the declared order, one reordered, lacking columns and with one of its own.
+    _rows(spark).where("file_id = 11").coalesce(1).write.options(**readers.CSV_WRITE_OPTIONS).csv(f"{scratch}/in/full.csv")
+    with open(f"{scratch}/in/part.csv", "w") as f:
+        f.write("Rating,app_id,colour,reviews_count,title\n4.5,7,red,12,Seven\n")
+    manifest = spark.createDataFrame([(1, "full.csv"), (2, "part.csv")], "file_id long, path string")
+    rows = {r["app_id"]: r for r in readers.load_table(spark, manifest, f"{scratch}/in").collect()}
+    assert set(rows) == {3, 7}
+    seven = {k: v for k, v in rows[7].asDict().items() if v is not None}
+    assert seven == {"app_id": 7, "title": "Seven", "rating": "4.5", "reviews_count": "12", "rating_num": 4.5, "reviews_num": 12.0}
+    assert rows[3]["rating"] == "5" and rows[3]["file_id"] == 11
+
+
+def test_file_without_needed_columns_is_quarantined(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for name, text in (("ok.txt", "app_id\treviews_count\trating\n1\t2\t3\n"), ("other.txt", "app_id\tprice\n1\t9\n")):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(text)
+    manifest = spark.createDataFrame([(1, "ok.txt"), (2, "other.txt")], "file_id long, path string")
+    rows = ingest.ingest_listings(spark, manifest, f"{scratch}/in", f"{scratch}/table").collect()
+    assert [(r["app_id"], r["reviews_num"], r["rating_num"]) for r in rows] == [(1, 2.0, 3.0)]
+    held = ingest.quarantine(spark, f"{scratch}/table").collect()
+    assert [(r["path"], r["reason"]) for r in held] == [("other.txt", "no column rating, reviews_count")]
+
+
 def test_half_written_marker_is_no_commit(spark, scratch):
     import os
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import clean, patterns, scaling
@@ -123,3 +124,40 @@ def test_long_running_stream_stops_cleanly(spark, sf0001, scratch):
     rng = positive_range(clean.coerce_numeric(listings)).collect()[0]
     assert row["rows"] == listings.count()
     assert (row["min_rating"], row["max_rating"]) == (rng["min_rating"], rng["max_rating"])
+
+
+STREAMS = {
+    "latest": (jobs.stream_latest_listings, "app_listings", ""),
+    "profile": (jobs.stream_profile, "app_listings", ""),
+    "itemsets": (jobs.stream_frequent_itemsets, "app_listings", "/baskets"),
+    "scaling": (jobs.stream_scaling_metrics, "fit_timings", "/measurements"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_batch_with_a_half_written_marker_is_done_again(spark, sf0001, scratch, name):
+    job, stored, log = STREAMS[name]
+    src, ckpt = f"{scratch}/src", f"{scratch}/c"
+    _land(read_table(spark, sf0001, stored), src, "a")
+    whole = job(spark, f"{src}/*", f"{scratch}/whole", f"{scratch}/whole-c")
+    # What a stop while the first marker is written leaves behind.
+    os.makedirs(f"{scratch}/t{log}/_commits/000000-000000000000-stopped/_temporary")
+    _same(job(spark, f"{src}/*", f"{scratch}/t", ckpt), whole)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_new_checkpoint_on_an_existing_table(spark, sf0001, scratch, name):
+    job, stored, _ = STREAMS[name]
+    order = "landed_at" if stored == "app_listings" else "started_at"
+    first, second = _split(spark, sf0001, stored, order)
+    _land(first, f"{scratch}/src", "a")
+    job(spark, f"{scratch}/src/*", f"{scratch}/t", f"{scratch}/c1")
+    if name == "profile":  # its running state lives in the checkpoint, so a new stream reads all rows
+        _land(second, f"{scratch}/src", "b")
+        source = f"{scratch}/src/*"
+    else:
+        _land(second, f"{scratch}/later", "b")
+        source = f"{scratch}/later/*"
+    got = job(spark, source, f"{scratch}/t", f"{scratch}/c2")
+    _land(read_table(spark, sf0001, stored), f"{scratch}/all", "a")
+    _same(got, job(spark, f"{scratch}/all/*", f"{scratch}/whole", f"{scratch}/c3"))
