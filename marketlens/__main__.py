@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from marketlens.plans import analysis, listings, models, timings
+from marketlens.plans import analysis, apps, landed, listings, models, timings
 
 JOBS = {
     name: getattr(module, name)
@@ -27,6 +27,7 @@ JOBS = {
             "biggest_rating_moves", "developer_portfolio", "pricing_model_mix",
             "review_velocity", "fastest_growing_apps", "file_overlap",
         ]),
+        (apps, ["app_lifecycle", "app_catalogue", "word_ratings"]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",
             "file_isotonic_rmse", "cluster_centers", "kmeans", "frequent_itemsets", "top_itemsets",
@@ -42,6 +43,7 @@ JOBS = {
 }
 WRITERS = {
     "full_analysis": analysis.full_analysis,
+    "analyse_file": landed.analyse_file,
     "write_results_table": analysis.write_results_table,
     "write_results_json": analysis.write_results_json,
 }
@@ -50,7 +52,7 @@ WRITERS = {
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(JOBS) + sorted(WRITERS))
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet; for analyse_file, the file")
     parser.add_argument("--target", help="folder for the results of the writing jobs")
     parser.add_argument("--output", help="write the job's rows as Parquet to this new folder")
     parser.add_argument("--show", action="store_true", help="print the job's rows")
