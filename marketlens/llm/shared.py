@@ -16,13 +16,13 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Where the session names none (a local run), a fresh temporary folder is
-    made and recorded there.
+    Where the session names none (a local run), a fresh temporary folder
+    becomes the session's checkpoint folder.
     """
-    folder = spark.conf.get(SHARED_FOLDER, None)
+    folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = tempfile.mkdtemp(prefix="marketlens-shared-")
-        spark.conf.set(SHARED_FOLDER, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-shared-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
