@@ -222,12 +222,18 @@ def stream_latest_listings(
     return current_latest(spark, table)
 
 
-# -- frequent itemsets: basket log and recompute ---------------------------------
+# -- frequent itemsets: counts of distinct baskets -------------------------------
 
 ITEMSETS_SCHEMA = T.StructType(
     [T.StructField("items", T.ArrayType(T.StringType())), T.StructField("freq", T.LongType())]
 )
-BASKETS_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(T.StringType()))])
+BASKETS_SCHEMA = T.StructType(
+    [T.StructField("items", T.ArrayType(T.StringType())), T.StructField("n", T.LongType())]
+)
+
+
+def _merged_counts(baskets: DataFrame) -> DataFrame:
+    return baskets.groupBy("items").agg(F.sum("n").alias("n"))
 
 
 def stream_frequent_itemsets(
@@ -242,10 +248,10 @@ def stream_frequent_itemsets(
 ) -> DataFrame:
     """Frequent developer word sets over all rows so far, updated every batch.
 
-    Support depends on every basket seen, so each batch appends its baskets
-    to a committed basket log under ``table`` and the itemsets are mined
-    again over the whole log (parallel FP-growth), then committed as the
-    current result.  An itemset below support drops out and comes back when
+    Support depends on every basket seen, so ``table`` keeps how often each
+    distinct basket occurred.  A batch adds its own counts, and the itemsets
+    are counted from the merged ones, whose number follows the distinct names
+    and not the rows.  An itemset below support drops out and comes back when
     it qualifies again.
     """
     baskets_table = f"{table.rstrip('/')}/baskets"
@@ -257,16 +263,18 @@ def stream_frequent_itemsets(
         sp = batch.sparkSession
         key = name(sp, batch_id)
         if not versioned.has_key(sp, baskets_table, key):
+            counted = patterns.developer_baskets(batch).groupBy(F.array_sort("items").alias("items")).agg(
+                F.count(F.lit(1)).alias("n")
+            )
             versioned.write_version(
-                patterns.developer_baskets(batch).select("items"), baskets_table, kind="baskets", key=key,
-                version=f"{key}-{versioned.new_version()}",
+                counted, baskets_table, kind="baskets", key=key, version=f"{key}-{versioned.new_version()}"
             )
         if versioned.has_key(sp, result_table, key):
             return
         if (batch_id + 1) % compact_every == 0:
-            versioned.compact_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base", key)
+            versioned.compact_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base", key, reduce=_merged_counts)
         log = versioned.read_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base")
-        itemsets = patterns.frequent_itemsets(log, min_support)
+        itemsets = patterns.itemsets_of_counts(_merged_counts(log), min_support)
         versioned.write_version(
             itemsets, result_table, kind="itemsets", key=key, version=f"{key}-{versioned.new_version()}"
         )
@@ -275,7 +283,7 @@ def stream_frequent_itemsets(
     return current(spark, result_table, ITEMSETS_SCHEMA, "itemsets")
 
 
-# -- scaling metrics: measurement log and recompute ------------------------------
+# -- scaling metrics: measurement log, read where runs were touched ----------------
 
 MEASUREMENTS_SCHEMA = T.StructType(
     [
@@ -312,7 +320,9 @@ def stream_scaling_metrics(
     Each batch's measurements are appended to a committed log; the runs the
     batch touched are summarised again from all of their logged measurements
     (copies of one timing_id count once, whichever batches they came in) and
-    committed.  The current result holds, per run and job, the summary from
+    committed.  The log is written in order of ``run_id`` and read only between
+    the batch's lowest and highest run; runs are numbered as they start, so
+    this skips the files of older ones.  The current result holds, per run and job, the summary from
     the latest batch that touched it.
     """
     log_table = f"{table.rstrip('/')}/measurements"
@@ -325,7 +335,7 @@ def stream_scaling_metrics(
         key = name(sp, batch_id)
         if not versioned.has_key(sp, log_table, key):
             versioned.write_version(
-                scaling.distinct_measurements(batch), log_table, kind="measurements", key=key,
+                scaling.distinct_measurements(batch).sort("run_id"), log_table, kind="measurements", key=key,
                 version=f"{key}-{versioned.new_version()}",
             )
         if versioned.has_key(sp, result_table, key):
@@ -333,11 +343,12 @@ def stream_scaling_metrics(
         if (batch_id + 1) % compact_every == 0:
             versioned.compact_log(
                 sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base", key,
-                reduce=lambda log: log.distinct(),
+                reduce=lambda log: log.distinct().sort("run_id"),
             )
         touched = batch.select("run_id", "job").distinct()
+        lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
         log = versioned.read_log(sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base")
-        affected = log.join(touched, ["run_id", "job"], "left_semi")
+        affected = log.where(F.col("run_id").between(lowest, highest)).join(touched, ["run_id", "job"], "left_semi")
         metrics = scaling.scaling_metrics(scaling.trimmed_median(affected)).withColumn("batch", F.lit(key))
         versioned.write_version(
             metrics, result_table, kind="runs", key=key, version=f"{key}-{versioned.new_version()}"

@@ -112,3 +112,16 @@ def test_kmeans_recovers_planted_clusters(spark, sf001):
         assert len(centers) == 3
         for (ca, cb), (ta, tb) in zip(centers, truth):
             assert math.isclose(ca, ta, rel_tol=1e-9) and math.isclose(cb, tb, rel_tol=1e-9)
+
+
+def test_itemsets_of_counted_baskets(spark):
+    rows = [(["a", "b", "c"], 3), (["b", "c"], 2), (["a"], 1), (["c", "d"], 1), ([], 2), (["b", "a"], 2)]
+    counted = spark.createDataFrame(rows, "items array<string>, n long")
+    held: dict[tuple, int] = {}
+    for items, n in rows:
+        for size in range(1, len(items) + 1):
+            for chosen in itertools.combinations(sorted(items), size):
+                held[chosen] = held.get(chosen, 0) + n
+    found = {tuple(r["items"]): r["freq"] for r in patterns.itemsets_of_counts(counted, 0.25).collect()}
+    assert found == {items: n for items, n in held.items() if n >= 3}
+    assert patterns.itemsets_of_counts(counted.limit(0), 0.25).count() == 0
