@@ -190,6 +190,23 @@ def test_long_repeats_fail(spark):
     assert [found[k]["n_covered"] for k in (1, 2, 3)] == [0, 50, 0]
 
 
+def test_each_repetition_limit(spark):
+    own = [f"w{i}" for i in range(240)]
+    texts = {
+        "one short repeat": own[:228] + own[:12],
+        "many short repeats": own[:204] + own[:12] + own[50:62] + own[100:112],
+        "one long repeat": own[:200] + ["round", "and", "again", "we"] * 10,
+        "a paragraph pasted twice": own + own[:60],
+    }
+    made = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id string, text string")
+    found = {r["doc_id"]: r for r in repetition.with_quality(made).collect()}
+    assert not any(r["base_failed"] for r in found.values())
+    assert [k for k in texts if found[k]["kept"]] == ["one short repeat"]
+    covered, longest = found["many short repeats"], found["one long repeat"]
+    assert covered["longest_repeat"] <= repetition.MAX_REPEAT * covered["n_words"]
+    assert longest["n_covered"] <= repetition.MAX_COVERED * longest["n_words"]
+
+
 def test_personal_data(spark, documents, nothing):
     # Made-up addresses and numbers.
     text = "é Mail a.b@c.de, x@y; server 10.0.0.255 and 1.2.3.400; card 4111 1111 1111 1111 or 4111111111111112; call +49 (30) 1234567; IBAN GB82 WEST 1234 5698 7654 32; SSN 123-45-6789"
