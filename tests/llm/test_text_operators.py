@@ -223,6 +223,22 @@ def test_personal_data(spark, documents, nothing):
     assert personal_data.personal_data_report(nothing).count() == 0
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Published sample account numbers, in made-up sentences.
+    accounts = [
+        "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874",
+        "NO93 8601 1117 947", "FR1420041010050500013M02606",
+    ]
+    texts = [f"Pay {a}{after}" for a in accounts for after in ("", " BIC", " 12 May", " 2027 EUR", "; thanks")]
+    texts += [" ".join(accounts), "BE68 5390 0754 7035 BIC", "BE68 5390 0754 703"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {
+        r["doc_id"]: [r["text"][s["start"] : s["end"]] for s in r["personal_data"] if s["kind"] == "iban"]
+        for r in personal_data.with_personal_data(rows).collect()
+    }
+    assert [found[i] for i in range(len(texts))] == [[a] for a in accounts for _ in range(5)] + [accounts, [], []]
+
+
 @pytest.mark.parametrize("part_turns", [2, 1024])
 def test_snapshots_collapse(spark, part_turns):
     # Made-up chat turns.
