@@ -9,8 +9,11 @@ folds into one table with a score for each bucket and language, and reading a
 text costs a few table lookups for each byte.
 
 Held-out documents of the sample calibrate the result: a temperature makes the
-scores behave as probabilities, and the score that all but ``REJECTED_SHARE``
-of correct answers reach becomes the limit below which a text is rejected.
+scores behave as probabilities.  These only compare the learned languages, so a
+text in another one can score high.  A second measure, the familiarity, tells
+how common the n-grams of a text are in the language it was given.  A text is
+rejected if its score or its familiarity is clearly below that of held-out
+texts of its length; their beginnings stand for short texts.
 """
 
 from __future__ import annotations
@@ -31,9 +34,13 @@ DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 400
 MAX_LANGUAGES = 200
 EPOCHS = 6
-REJECTED_SHARE = 0.001
+USUAL_SHARE = 0.98  # of correct answers; they span the usual range
+SLACK = 1.0  # how far below that range a text may lie, as a part of its width
+LENGTHS = tuple(4 << k for k in range(9))  # characters
+LEAST_TEXTS = 20  # to calibrate a length
 UNDETERMINED = "und"
 _SLICE = 1 << 20
+_TOLD = "struct<lang_pred:string,score:double,accepted:boolean>"
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[list(WHITE_SPACE)] = 32
 _FOLD[65:91] += 32
@@ -44,7 +51,8 @@ class Model(NamedTuple):
     table: np.ndarray  # BUCKETS rows of one score for each language
     bias: np.ndarray
     temperature: float
-    min_score: float
+    familiar: np.ndarray  # log of how common each bucket is in each language, 0 if as in random bytes
+    limits: np.ndarray  # rows of log2 of the n-grams in a text, least log-odds of the score, least familiarity
 
 
 def _buckets(data: np.ndarray) -> Iterator[np.ndarray]:
@@ -93,8 +101,14 @@ def train(texts: list[str], labels: list[str], seed: int = 7) -> Model:
         embeddings[rows] -= rate * 20 * share * back
     table = embeddings @ layer
     logits = np.array([(table[counted[k][0]] * counted[k][1]).sum(axis=0) + bias for k in tuning])
-    temperature, min_score = _calibrate(logits.reshape(-1, len(languages)), target[tuning])
-    return Model(languages, table.astype(np.float32), bias, temperature, min_score)
+    temperature = _temperature(logits.reshape(-1, len(languages)), target[tuning])
+    common = np.zeros((BUCKETS, len(languages)))
+    for k in fitting:
+        common[counted[k][0], target[k]] += counted[k][1][:, 0]
+    common /= np.maximum(common.sum(axis=0), 1e-9)
+    familiar = np.log((common * BUCKETS + 0.1) / 1.1).astype(np.float16)
+    model = Model(languages, table.astype(np.float32), bias, temperature, familiar, np.zeros((0, 3)))
+    return model._replace(limits=_limits(model, [texts[k] for k in tuning], target[tuning]))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -102,24 +116,40 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def _calibrate(logits: np.ndarray, target: np.ndarray) -> tuple[float, float]:
+def _temperature(logits: np.ndarray, target: np.ndarray) -> float:
     if not len(logits):
-        return 1.0, 0.0
+        return 1.0
     options = np.geomspace(0.3, 10, 41)
     losses = [-np.log(_softmax(logits / t)[np.arange(len(target)), target] + 1e-9).mean() for t in options]
-    temperature = float(options[int(np.argmin(losses))])
-    scores = _softmax(logits / temperature)
-    right = scores.max(axis=1)[scores.argmax(axis=1) == target]
-    # A text clearly above an even guess is never turned away.
-    limit = 1.25 / logits.shape[1]
-    return temperature, float(min(np.quantile(right, REJECTED_SHARE), limit)) if len(right) else 0.0
+    return float(options[int(np.argmin(losses))])
 
 
-def predict_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the best language and its score for each text of a column."""
+def _log_odds(score: np.ndarray) -> np.ndarray:
+    return np.log(score + 1e-9) - np.log(1 - score + 1e-9)
+
+
+def _limits(model: Model, texts: list[str], target: np.ndarray) -> np.ndarray:
+    """The least values of texts of each length that are told correctly."""
+    limits = []
+    for length in LENGTHS:
+        long = [k for k, text in enumerate(texts) if len(text) >= length]
+        best, score, familiarity, grams = measure_batch(pa.array([texts[k][:length] for k in long], pa.string()), model)
+        right = best == target[long]
+        if right.sum() >= LEAST_TEXTS:
+            values = np.stack([_log_odds(score), familiarity], axis=1)[right]
+            low, middle = np.quantile(values, [1 - USUAL_SHARE, 0.5], axis=0)
+            limits.append([np.log2(np.median(grams[right])), *(low - SLACK * (middle - low))])
+    return np.array(limits).reshape(-1, 3)
+
+
+def measure_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the best language, its score, the familiarity and the number of
+    n-grams for each text of a column."""
     data, offsets = text_buffers(texts)
     sums = np.zeros((len(texts), len(model.languages)))
-    counts = np.ones(len(texts))
+    counts = np.zeros(len(texts))
+    best = np.zeros(len(texts), dtype=np.int64)
+    score, familiarity = np.zeros(len(texts)), np.zeros(len(texts))
     low = 0
     while low < len(texts):
         high = max(int(np.searchsorted(offsets, offsets[low] + _SLICE, side="right")) - 1, low + 1)
@@ -128,17 +158,39 @@ def predict_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray
         bounds = offsets[low : high + 1] - offsets[low]
         spaced = np.insert(inner, np.repeat(bounds, 2)[1:-1], 32)
         first = bounds + 2 * np.arange(high - low + 1)
+        parts = []
         for buckets in _buckets(spaced):
             size = len(spaced) - len(buckets) + 1
             since = np.minimum(first[:-1], len(buckets))
             until = np.maximum(first[1:] - size + 1, since)
             for k in range(len(model.languages)):
-                running = np.concatenate([[0.0], np.cumsum(model.table[:, k][buckets], dtype=np.float64)])
-                sums[low:high, k] += running[until] - running[since]
+                sums[low:high, k] += _span_sums(model.table[:, k][buckets], since, until)
             counts[low:high] += until - since
+            parts.append((buckets, since, until))
+        grams = np.maximum(counts[low:high], 1)
+        scores = _softmax((sums[low:high] / grams[:, None] + model.bias) / model.temperature)
+        best[low:high], score[low:high] = scores.argmax(axis=1), scores.max(axis=1)
+        told = np.repeat(best[low:high], np.diff(first))
+        for buckets, since, until in parts:
+            familiarity[low:high] += _span_sums(model.familiar[buckets, told[: len(buckets)]], since, until) / grams
         low = high
-    scores = _softmax((sums / np.maximum(counts - 1, 1)[:, None] + model.bias) / model.temperature)
-    return scores.argmax(axis=1), scores.max(axis=1)
+    return best, score, familiarity, counts
+
+
+def _span_sums(values: np.ndarray, since: np.ndarray, until: np.ndarray) -> np.ndarray:
+    running = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    return running[until] - running[since]
+
+
+def predict_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index of the best language, its score and whether to accept it for each text of a column."""
+    best, score, familiarity, grams = measure_batch(texts, model)
+    if not len(model.limits):
+        return best, score, np.ones(len(best), dtype=bool)
+    length, least_odds, least_familiarity = model.limits.T
+    own = np.log2(np.maximum(grams, 1))
+    accepted = (_log_odds(score) >= np.interp(own, length, least_odds)) & (familiarity >= np.interp(own, length, least_familiarity))
+    return best, score, accepted
 
 
 def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
@@ -168,22 +220,24 @@ def with_language(documents: DataFrame, model: Model) -> DataFrame:
     """
     send_package(documents.sparkSession)
 
-    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    @F.arrow_udf(_TOLD)
     def predict(text: pa.Array) -> pa.Array:
-        best, score = predict_batch(text, model)
+        best, score, accepted = predict_batch(text, model)
         names = pa.array(model.languages, pa.string()).take(pa.array(best))
-        return pa.StructArray.from_arrays([names, pa.array(score)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(accepted)], ["lang_pred", "score", "accepted"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     known = lettered if model.languages else F.lit(False)
-    told = documents.withColumn("__told", predict("text") if model.languages else F.lit(None).cast("struct<lang_pred:string,score:double>"))
+    told = documents.withColumn("__told", predict("text") if model.languages else F.lit(None).cast(_TOLD))
     return told.withColumns({
         "lang_pred": F.when(known, F.col("__told.lang_pred")).otherwise(UNDETERMINED),
         "score": F.when(known, F.col("__told.score")).otherwise(0.0),
-    }).withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= model.min_score)).drop("__told")
+        "accepted": F.when(known, F.col("__told.accepted")).otherwise(False),
+    }).drop("__told")
 
 
 def fit(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Train on documents outside the held-out fifth."""
     texts, labels = labelled_sample(documents.where(~held_out()), per_language)
-    return train(texts, labels) if texts else Model((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0), 1.0, 0.0)
+    nothing = np.zeros((BUCKETS, 0), np.float32)
+    return train(texts, labels) if texts else Model((), nothing, np.zeros(0), 1.0, nothing, np.zeros((0, 3)))

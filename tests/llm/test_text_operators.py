@@ -14,6 +14,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.llm import (
     conversations, decontamination, language, mixing, personal_data, queries, repetition, sharding, similar_documents,
@@ -262,3 +263,14 @@ def test_language_accuracy(spark, sf001, documents, nothing):
     odd = language.with_language(documents, model).collect()
     assert {r["doc_id"] for r in odd if r["lang_pred"] == "und"} == {5, 6, 7}
     assert all(r["lang_pred"] == "und" for r in language.with_language(documents, language.fit(nothing)).collect())
+
+
+@pytest.mark.parametrize("unlearned", ["de", "en", "es", "fr"])
+def test_an_unlearned_language_is_rejected(spark, sf001, unlearned):
+    stored = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = language.fit(stored.where(F.col("lang") != unlearned))
+    told = language.with_language(stored, model).where(language.held_out()).collect()
+    assert np.mean([r["accepted"] for r in told if r["lang"] == unlearned]) < 0.1
+    assert np.mean([r["accepted"] for r in told if r["lang"] != unlearned]) > 0.97
+    short = language.with_language(stored.withColumn("text", F.left("text", F.lit(40))), model).where(language.held_out()).collect()
+    assert np.mean([r["accepted"] for r in short if r["lang"] != unlearned]) > 0.95
