@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    conversations, decontamination, language, mixing, personal_data, repetition, sharding, similar_documents,
-    substring_dedup, token_files,
+    conversations, decontamination, fill_in_middle, language, mixing, personal_data, repetition, sharding,
+    similar_documents, substring_dedup, token_files, toxicity, whitening,
 )
 from marketlens.llm.shared import fresh_path
 from marketlens.tables import read_table
@@ -90,3 +90,37 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similarity_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of similar documents that each document belongs to."""
     return similar_documents.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document is cut for filling in its middle, with checksums of
+    the rearranged text and of the text rebuilt from it."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return fill_in_middle.with_restored(arranged).select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest whitened components of each embedding, one row for each."""
+    stepped = whitening.with_steps(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(stepped)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    return whitening.with_components(stepped, model).select(
+        "vec_id", "white.deviation", F.posexplode("white.components").alias("place", "whitened")
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of each document."""
+    documents = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(documents, read_table(spark, tables_dir, "labels"))
+    scored = toxicity.with_toxicity(documents.select("doc_id", "text"), model)
+    return scored.select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )

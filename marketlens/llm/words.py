@@ -128,12 +128,21 @@ def words_of(data: np.ndarray, offsets: np.ndarray, low: int = 0) -> Words:
     )
 
 
-def word_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """The words of a column, slice by slice, every text whole."""
+def text_slices(
+    texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(low, data, offsets)`` of the texts from number ``low`` on, slice by
+    slice, every text whole: text ``low + i`` is ``data[offsets[i]:offsets[i + 1]]``."""
     data, offsets = text_buffers(texts)
     low, rows = 0, len(offsets) - 1
     while low < rows:
         high = int(np.searchsorted(offsets, offsets[low] + slice_bytes, side="right")) - 1
         high = min(max(high, low + 1), rows)
-        yield words_of(data, offsets[low : high + 1], low)
+        yield low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low]
         low = high
+
+
+def word_slices(texts: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
+    """The words of a column, slice by slice, every text whole."""
+    for low, data, offsets in text_slices(texts, slice_bytes):
+        yield words_of(data, offsets, low)
