@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
+FOLDED_TOGETHER = 256
 
 # Characters of a bank account by country, without spaces.
 ACCOUNT_LENGTHS = {
@@ -86,14 +87,19 @@ def _confirmed(kind: str, match: Column) -> Column:
         return F.length(digits).between(9, 15)
     if kind == "iban":
         return mod97(match) == 1
-    return F.lit(True)
+    if kind == "ssn":  # parts that were never given out
+        return match.isNotNull() & ~match.rlike("^(000|666|9)|-00-|0000$")
+    return match.isNotNull()
 
 
 def _matches(text: Column, kind: Kind) -> Column:
-    """Each match with its start (in characters) and the words before it."""
+    """Each confirmed match with its start (in characters) and the words before it.
+
+    The fold over matches works in slices of ``FOLDED_TOGETHER``, since every
+    match that it keeps copies those kept before it in the slice.
+    """
     found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), found.alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_NO_PIECES).alias("found"))
 
     def step(state: Column, piece: Column) -> Column:
         begins = state["at"] + F.length(piece["gap"])
@@ -102,17 +108,29 @@ def _matches(text: Column, kind: Kind) -> Column:
         )
         return F.struct(
             (begins + F.coalesce(F.length(piece["match"]), F.lit(0))).alias("at"),
-            F.when(piece["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(match))).alias("found"),
+            F.when(_confirmed(kind.name, piece["match"]), F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"),
         )
 
-    located = F.aggregate(pieces, start, step, lambda state: state["found"])
+    def fold(state: Column, part: Column) -> Column:
+        folded = F.aggregate(part, F.struct(state["at"].alias("at"), F.array().cast(_NO_PIECES).alias("found")), step)
+        # A list of one names the slice's result, so that it is computed once.
+        return F.transform(F.array(folded), lambda own: F.struct(
+            own["at"].alias("at"), F.concat(state["parts"], F.array(own["found"])).alias("parts")
+        ))[0]
+
+    def parts_of(pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pieces), F.lit(FOLDED_TOGETHER))
+        return F.transform(starts, lambda first: F.slice(pieces, first, F.lit(FOLDED_TOGETHER)))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_NO_PIECES}>").alias("parts"))
+    parts = F.flatten(F.transform(F.array(pieces), parts_of))
+    located = F.aggregate(parts, start, fold, lambda state: F.flatten(state["parts"]))
     return F.when(text.rlike(kind.needs), located).otherwise(F.array().cast(_NO_PIECES))
 
 
 def _spans(matches: Column, rank: int, kind: Kind) -> Column:
     helpful = rf"(?i)\b(?:{kind.words})"
-    confirmed = F.filter(matches, lambda m: _confirmed(kind.name, m["text"]))
-    spans = F.transform(confirmed, lambda m: F.struct(
+    spans = F.transform(matches, lambda m: F.struct(
         m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
         (m["start"] + F.length(m["text"])).alias("end"),
         F.least(F.lit(1.0), F.lit(kind.prior) + F.when(m["before"].rlike(helpful), 0.3).otherwise(0.0)).alias("score"),
