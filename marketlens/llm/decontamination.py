@@ -38,6 +38,7 @@ BLOCK_ITEMS = 50_000
 _MATCHES = "array<struct<item_id:bigint,shared:int,shingles:int>>"
 _SEEDS = np.random.default_rng(5).integers(0, 2**64, HASHES, dtype=np.uint64)
 _FILTER_BITS = 20
+STRETCH = 1 << 16  # shingles
 
 
 class ItemBlock(NamedTuple):
@@ -80,17 +81,23 @@ def build_block(ids: list[int], texts: list[str], shingle: int = SHINGLE) -> Ite
 
 
 def _candidates(grams: np.ndarray, block: ItemBlock) -> np.ndarray:
-    """Items whose signature meets that of a window of one text's shingles."""
+    """Items whose signature meets that of a window of one text's shingles.
+
+    The text is worked through in stretches, each with the windows that begin in it.
+    """
     found = [np.zeros(0, dtype=np.int64)]
-    hashed = mix(grams[:, None] ^ _SEEDS)
-    for size_class in np.unique(block.classes):
-        steps = np.arange(0, len(grams), 1 << int(size_class))
-        halves = np.minimum.reduceat(hashed, steps, axis=0)
-        windows = np.minimum(halves[:-1], halves[1:]) if len(halves) > 1 else halves
-        items = np.flatnonzero(block.classes == size_class)
-        for j in range(HASHES):
-            own = block.minima[items, j]
-            found.append(items[np.isin(own, windows[:, j])])
+    longest = 1 << int(block.classes.max(initial=0))
+    stretch = max(STRETCH, longest)
+    for low in range(0, len(grams), stretch):
+        hashed = mix(grams[low : low + stretch + longest, None] ^ _SEEDS)
+        for size_class in np.unique(block.classes):
+            step = 1 << int(size_class)
+            own_hashes = hashed[: stretch + step]
+            halves = np.minimum.reduceat(own_hashes, np.arange(0, len(own_hashes), step), axis=0)
+            windows = np.minimum(halves[:-1], halves[1:]) if len(halves) > 1 else halves
+            items = np.flatnonzero(block.classes == size_class)
+            for j in range(HASHES):
+                found.append(items[np.isin(block.minima[items, j], windows[:, j])])
     return np.unique(np.concatenate(found))
 
 
@@ -133,10 +140,10 @@ def with_test_items(
     """Add ``test_items``: the items each document holds, as (item_id, shared, shingles).
 
     ``shared`` of the item's distinct ``shingles`` occur in the document; at
-    least the share ``containment`` does.  Every column and row of
-    ``documents`` stays.  Texts or items that are NULL, empty or shorter than
-    a shingle match nothing, as do items without an id.  An item listed twice
-    is reported twice.
+    least the share ``containment`` does.  An item of fewer words than a shingle
+    is one shingle of its own length.  Every column and row of ``documents``
+    stays.  Texts and items that are NULL or have no words match nothing, as do
+    items without an id.  An item listed twice is reported twice.
     """
     send_package(documents.sparkSession)
     known = items.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("bigint"), "text")
@@ -144,9 +151,13 @@ def with_test_items(
     out = documents.withColumn("test_items", F.array().cast(_MATCHES))
     for k in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
-        block = build_block([r["item_id"] for r in rows], [r["text"] for r in rows], shingle)
-        found = _find_items(block, shingle, containment)(F.col("text"))
-        out = out.withColumn("test_items", F.concat("test_items", found) if k else found)
+        by_size: dict[int, list] = {}
+        for row in rows:
+            by_size.setdefault(min(len(row["text"].encode().split()), shingle), []).append(row)
+        by_size.pop(0, None)
+        for size, same in by_size.items():
+            block = build_block([r["item_id"] for r in same], [r["text"] for r in same], size)
+            out = out.withColumn("test_items", F.concat("test_items", _find_items(block, size, containment)(F.col("text"))))
     return out
 
 

@@ -32,7 +32,6 @@ from marketlens.llm.words import WHITE_SPACE, text_buffers
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
 EPOCHS = 6
 USUAL_SHARE = 0.98  # of correct answers; they span the usual range
 SLACK = 1.0  # how far below that range a text may lie, as a part of its width
@@ -194,15 +193,15 @@ def predict_batch(texts: pa.Array, model: Model) -> tuple[np.ndarray, np.ndarray
 
 
 def labelled_sample(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """About ``per_language`` texts of each language, chosen by a hash of the id."""
+    """About ``per_language`` texts of every language, chosen by a hash of the id."""
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     grain = 1 << 30
-    chosen = F.lit(False)
+    # One row for each language.
+    shares = labelled.groupBy("lang").count().select(
+        "lang", F.least(F.lit(grain), F.lit(grain * per_language) / F.col("count")).alias("drawn")
+    )
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(grain))
-    for row in counts:
-        chosen = chosen | ((F.col("lang") == row["lang"]) & (draw < int(grain * min(1.0, per_language / row["count"]))))
-    rows = labelled.where(chosen).select("doc_id", "text", "lang").limit(2 * per_language * max(len(counts), 1)).collect()
+    rows = labelled.select("doc_id", "text", "lang").join(F.broadcast(shares), "lang").where(draw < F.col("drawn")).collect()
     rows.sort(key=lambda r: (r["doc_id"], r["text"]))
     return [r["text"] for r in rows], [r["lang"] for r in rows]
 

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+KEPT_POWERS = 1 << 21
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 _BASE = 0x9E3779B97F4A7C15
@@ -60,14 +61,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse; only tables of a usual size are kept."""
     global _powers, _inverses
-    if len(_powers) < n:
-        size = 1 << int(n - 1).bit_length()
-        step = np.full(size, _BASE, dtype=np.uint64)
-        back = np.full(size, pow(_BASE, -1, 2**64), dtype=np.uint64)
-        step[0] = back[0] = 1
-        _powers, _inverses = np.cumprod(step), np.cumprod(back)
-    return _powers, _inverses
+    if len(_powers) >= n:
+        return _powers, _inverses
+    size = 1 << int(n - 1).bit_length() if n <= KEPT_POWERS else n
+    step = np.full(size, _BASE, dtype=np.uint64)
+    back = np.full(size, pow(_BASE, -1, 2**64), dtype=np.uint64)
+    step[0] = back[0] = 1
+    powers, inverses = np.cumprod(step), np.cumprod(back)
+    if n <= KEPT_POWERS:
+        _powers, _inverses = powers, inverses
+    return powers, inverses
 
 
 def prefix_sums(values: np.ndarray) -> np.ndarray:

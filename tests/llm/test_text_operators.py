@@ -110,9 +110,9 @@ def test_leaked_items(spark, documents, nothing, rows):
     items = spark.createDataFrame([(1, held), (2, "never seen in any of the texts"), (3, None), (4, "one two")], "item_id bigint, text string")
     for block in (1, 50_000):
         found = decontamination.with_test_items(documents, items, block_items=block)
-        assert {r["doc_id"] for r in found.collect() if r["test_items"]} == {1, 2, 13}
+        assert {r["doc_id"] for r in found.collect() if r["test_items"]} == {1, 2, 8, 9, 13}
     clean = decontamination.without_test_items(documents, items)
-    assert clean.columns == documents.columns and clean.count() == len(rows) - 4
+    assert clean.columns == documents.columns and clean.count() == len(rows) - 6
     assert decontamination.leaked_items(nothing, items).count() == 0
     assert decontamination.leaked_items(documents, items.limit(0)).count() == 0
 
