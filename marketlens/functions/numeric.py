@@ -2,15 +2,10 @@
 
 Scraped ratings and review counts arrive as text such as ``' 4.5 '``,
 ``'1e3'``, ``'4,5'`` or ``'12.3k'``.  The lenient cast keeps what reads as a
-plain number: optional outer white space, an optional sign, digits with an
-optional decimal point and exponent, or the words NaN and Infinity.  Anything
-else (thousands separators, comma decimals, unit suffixes, words) is NULL.
-
-Spark's own string-to-double cast is more permissive than that (it also takes
-Java forms such as ``'4.5d'`` and hexadecimal ``'0x1p3'``), so only text that
-a pattern of the forms above extracts is cast.  The expression reads its column
-once and is NULL for NULL, which lets the planner ask the scan for rows with
-text.
+number, without the characters up to U+0020 around it: decimals, also with an
+exponent, hexadecimal floats such as ``'0x1p3'``, either of them with a closing
+``d`` or ``f``, and the words NaN, Inf and Infinity in any case.  Anything else
+(thousands separators, comma decimals, unit suffixes, words) is NULL.
 """
 
 from __future__ import annotations
@@ -18,28 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space is any character up to U+0020, as the cast itself trims.
-# NaN takes no sign; infinities may carry one.  Letters are case-insensitive.
-NUMBER_TEXT_PATTERN = (
-    r"^[\x00-\x20]*("
-    r"[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
-    r"|(?i:nan)"
-    r")[\x00-\x20]*\z"
-)
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_number_text(c: str | Column) -> Column:
-    """True when the text has the shape of a number the lenient cast accepts."""
-    return _col(c).rlike(NUMBER_TEXT_PATTERN)
-
-
 def lenient_double(c: str | Column) -> Column:
-    """Text to double; NULL for NULL and for text that is not a plain number."""
-    return F.regexp_extract(_col(c), NUMBER_TEXT_PATTERN, 0).try_cast("double")
+    """Text to double; NULL for NULL and for text that is not a number."""
+    return _col(c).try_cast("double")
 
 
 def is_finite(c: str | Column) -> Column:

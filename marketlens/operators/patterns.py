@@ -18,6 +18,7 @@ a word count: one explode and one aggregate, which also runs per group
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
 from marketlens.operators.clean import non_empty_text, require_columns
+from marketlens.pinning import pin
 
 DEVELOPER_SUPPORT = 0.01
 PRICING_SUPPORT = 0.2
@@ -74,35 +76,15 @@ def frequent_itemsets(
     )
 
 
-def _grown_itemsets(least: int):
-    """Mines the baskets that share their first word; built in a closure so
-    that workers need pandas but not this package."""
-    import pandas as pd
-
-    def grow(items: list[str], baskets: list[tuple], found: list[tuple]) -> list[tuple]:
-        found.append((items, sum(n for _, n in baskets)))
-        counts: dict[str, int] = {}
-        for rest, n in baskets:
-            for word in rest:
-                counts[word] = counts.get(word, 0) + n
-        for word in [word for word, n in counts.items() if n >= least]:
-            grow([*items, word], [(rest[rest.index(word) + 1 :], n) for rest, n in baskets if word in rest], found)
-        return found
-
-    def mine(key, pdf):
-        baskets = [(list(rest), int(n)) for rest, n in zip(pdf["rest"], pdf["n"])]
-        return pd.DataFrame(grow([key[0]], baskets, []), columns=["items", "freq"])
-
-    return mine
-
-
 def itemsets_of_counts(counted: DataFrame, min_support: float) -> DataFrame:
     """``frequent_itemsets`` of baskets that are given once with their count.
 
     ``counted`` has ``items`` and ``n``, the number of baskets with exactly
-    these items.  Only frequent words are kept, in sorted order.  Each word
-    then gets what follows it in the baskets holding it, with equal remainders
-    counted together, and the itemsets it begins are grown from those.
+    these items.  The sets are counted level by level.  Each basket holding a
+    frequent set keeps the frequent words that sort after it, and a level grows
+    every set by each of these words.  Baskets with the same set and the same
+    words left are counted together, and only sets that prove frequent go on to
+    the next level.
     """
     require_columns(counted, "items", "n")
     least = math.ceil(float(min_support) * (counted.agg(F.sum("n")).first()[0] or 0))
@@ -110,11 +92,21 @@ def itemsets_of_counts(counted: DataFrame, min_support: float) -> DataFrame:
     # At most the mean basket size divided by the support.
     frequent = [r["word"] for r in words.where(F.col("freq") >= least).select("word").collect()]
     known = F.array(*[F.lit(word) for word in frequent]).cast("array<string>")
-    kept = counted.select(F.array_sort(F.array_intersect("items", known)).alias("kept"), "n")
-    begun = kept.select("kept", "n", F.posexplode("kept").alias("at", "word")).groupBy(
-        "word", F.slice("kept", F.col("at") + 2, F.size("kept")).alias("rest")
-    ).agg(F.sum("n").alias("n"))
-    return begun.groupBy("word").applyInPandas(_grown_itemsets(least), "items array<string>, freq long")
+    held = counted.select(
+        F.array().cast("array<string>").alias("items"), F.array_sort(F.array_intersect("items", known)).alias("rest"), "n"
+    )
+    levels = [held.select("items", F.col("n").alias("freq")).limit(0)]
+    for _ in frequent:
+        grown = held.select("items", "rest", "n", F.posexplode("rest").alias("at", "word")).groupBy(
+            F.concat("items", F.array("word")).alias("items"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest")
+        ).agg(F.sum("n").alias("n"))
+        grown = pin(grown, "grown-itemsets")
+        found = pin(grown.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= least), "frequent-itemsets")
+        if found.isEmpty():
+            break
+        levels.append(found)
+        held = grown.where(F.size("rest") > 0).join(found, "items", "left_semi")
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _order_key() -> list[Column]:

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A path not yet used, under ``spark.checkpoint.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise ValueError("spark.checkpoint.dir is not set")
+    return f"{folder.rstrip('/')}/marketlens/{name}-{uuid.uuid4().hex}"
 
 
 def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
@@ -13,9 +21,6 @@ def pin(df: DataFrame, name: str = "pinned") -> DataFrame:
     Steps that repeat many times start from the written table, so the plan stays
     short and a lost executor costs one step at most.
     """
-    folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise ValueError("spark.checkpoint.dir is not set")
-    path = f"{folder.rstrip('/')}/marketlens/{name}-{uuid.uuid4().hex}"
+    path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,14 +4,17 @@ The SQL runs over the stored tables registered as views under their own
 names and is used to test the Spark jobs; it is not on any job's path.
 """
 
-from marketlens.functions.numeric import NUMBER_TEXT_PATTERN
+_OUTER_SPACE = r"[\x00-\x20]*"
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_NAMED = r"[+-]?(?i:inf|infinity)|(?i:nan)"
 
 
 def lenient_double_sql(col: str) -> str:
-    """DuckDB form of ``marketlens.functions.numeric.lenient_double``."""
+    """DuckDB form of ``marketlens.functions.numeric.lenient_double``, but for
+    hexadecimal floats, which DuckDB does not read."""
     return (
-        f"CASE WHEN regexp_matches({col}, '{NUMBER_TEXT_PATTERN}') "
-        f"THEN TRY_CAST(regexp_replace({col}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS DOUBLE) END"
+        f"CASE WHEN regexp_matches({col}, '^{_OUTER_SPACE}(({_DECIMAL})[dDfF]?|{_NAMED}){_OUTER_SPACE}\\z') "
+        f"THEN TRY_CAST(regexp_extract({col}, '{_DECIMAL}|{_NAMED}') AS DOUBLE) END"
     )
 
 

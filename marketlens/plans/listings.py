@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
-from marketlens.operators import clean, patterns, profile as prof
+from marketlens.operators import clean, history, patterns, profile as prof
+from marketlens.pinning import fresh_path
 from marketlens.plans.duck import MEASURED_LISTINGS_SQL, canonical_name_sql, finite_sql, lenient_double_sql
 from marketlens.tables import read_table
 
@@ -126,9 +127,18 @@ def distinct_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.distinct_rows(listings(spark, tables_dir))
 
 
-def latest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each app's most recent scrape."""
-    return clean.latest_per_key(listings(spark, tables_dir), "app_id", "scraped_at")
+def latest_listings(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the listings into the table of each app's most recent scrape.
+
+    Without ``target`` the table is new and lies in the shared checkpoint folder.
+    """
+    return history.update_latest(listings(spark, tables_dir), target or fresh_path(spark, "latest-listings"))
+
+
+def listing_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Work the listings into the history of each app's title, developer and
+    pricing hint.  ``target`` is as in ``latest_listings``."""
+    return history.update_history(listings(spark, tables_dir), target or fresh_path(spark, "listing-history"))
 
 
 def invalid_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +228,18 @@ ASSEMBLE_FEATURES_SQL = (
 
 DISTINCT_LISTINGS_SQL = "SELECT DISTINCT * FROM app_listings"
 
+LISTING_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT app_id, scraped_at, title, developer, pricing_hint FROM app_listings),
+c AS (
+  SELECT *, (row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR developer IS DISTINCT FROM lag(developer) OVER w
+    OR pricing_hint IS DISTINCT FROM lag(pricing_hint) OVER w)::INT AS starts
+  FROM s WINDOW w AS (PARTITION BY app_id ORDER BY scraped_at)),
+v AS (SELECT *, sum(starts) OVER (PARTITION BY app_id ORDER BY scraped_at)::INT AS version FROM c)
+SELECT app_id, version, title, developer, pricing_hint, min(scraped_at) AS valid_from,
+  lead(min(scraped_at)) OVER (PARTITION BY app_id ORDER BY version) AS valid_to, count(*)::BIGINT AS scrapes
+FROM v GROUP BY app_id, version, title, developer, pricing_hint
+"""
+
 LATEST_LISTINGS_SQL = """
 SELECT app_id, url, title, developer, developer_link, icon, rating, reviews_count, pricing_hint,
        tagline, description, scraped_at, landed_at, file_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import clean, clustering, isotonic, patterns, regression
+from marketlens.operators import backtest, clean, clustering, isotonic, patterns, regression
 from marketlens.plans.listings import listings, measured_listings
 from marketlens.plans.duck import TRAINING_ROWS_SQL, basket_words_sql
 from marketlens.plans.listings import POSITIVE_RANGE_SQL, ROW_COUNT_SQL
@@ -42,6 +42,11 @@ def isotonic_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return isotonic.isotonic_rmse(measured_listings(spark, tables_dir))
 
 
+def rating_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly error of the rating models on listings that landed after their training rows."""
+    return backtest.rating_backtest(measured_listings(spark, tables_dir))
+
+
 def file_isotonic_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In-sample error of a separate isotonic fit per landed file."""
     return isotonic.file_isotonic_rmse(measured_listings(spark, tables_dir))

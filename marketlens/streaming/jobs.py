@@ -6,12 +6,11 @@ declared schema.  Sinks:
 
 * row-wise jobs (ingestion, invalid values) use the file sink, which commits
   each micro-batch's files exactly once through its own metadata log;
-* the running profile is a streaming aggregate whose three-number state lives
-  in the checkpoint;
-* jobs whose result is recomputed or merged per batch use ``foreachBatch``
-  and write committed versions keyed by stream and batch (see
-  ``marketlens.sources.versioned``): a batch replayed after a restart finds
-  its key committed and is skipped.
+* the running profile, the itemsets and the scaling metrics are streaming
+  aggregates: what they must remember lies in Spark's state store, for which a
+  cluster with much state sets the RocksDB provider;
+* current-state tables are merged per batch with ``foreachBatch`` (see
+  ``marketlens.sources.bucketed``); merging a batch again changes nothing.
 
 ``run`` drives a query until the files present have been processed
 (``availableNow``) and returns; every job also takes ``processing_time`` to
@@ -25,10 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.numeric import is_finite
-from marketlens.operators import clean, patterns, scaling
+from marketlens.operators import clean, history, patterns, scaling
 from marketlens.operators.profile import DEFAULT_MAX_RATING, DEFAULT_MIN_RATING
 from marketlens.schemas import APP_LISTINGS, FIT_TIMINGS, LISTINGS_WITH_MEASURES
-from marketlens.sources import versioned
+from marketlens.pinning import pin
+from marketlens.sources import bucketed, versioned
+
+# Buckets of the table of run summaries, which are small.
+RUN_BUCKETS = 16
 
 
 def read_stream(
@@ -99,37 +102,15 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def _batch_keys(table: str, checkpoint: str):
-    """Names for the batches that one stream writes to ``table``.
+def _batch_writer(table: str, kind: str, build):
+    """A foreachBatch function that commits ``build(batch)`` as the newest result.
 
-    A batch keeps its name over restarts.  A stream with another checkpoint
-    counts its batches from 0 again, so names begin with the stream's number
-    among those that have written to the table.
+    The batch comes from a streaming aggregate and holds all that the result
+    needs, so a batch repeated after a restart commits the same result again.
     """
-    number: list[int] = []
-
-    def key(spark: SparkSession, batch_id: int) -> str:
-        if not number:
-            # Spark records the stream's lasting id here when it first starts.
-            stream = spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
-            number.append(versioned.writer_number(spark, table, stream))
-        return f"{number[0]:06d}-{batch_id:012d}"
-
-    return key
-
-
-def _batch_writer(table: str, checkpoint: str, kind: str, build):
-    """A foreachBatch function committing ``build(batch_df, batch_id)`` once per batch."""
-    name = _batch_keys(table, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        key = name(spark, batch_id)
-        if versioned.has_key(spark, table, key):
-            return
-        out = build(batch, batch_id)
-        if out is not None:
-            versioned.write_version(out, table, kind=kind, key=key, version=f"{key}-{versioned.new_version()}")
+        versioned.write_version(build(batch), table, kind=kind)
 
     return write
 
@@ -149,14 +130,14 @@ def stream_profile(
         F.count(F.lit(1)).alias("rows"), F.min(v).alias("min_rating"), F.max(v).alias("max_rating")
     )
 
-    def build(batch: DataFrame, _):
+    def build(batch: DataFrame) -> DataFrame:
         return batch.select(
             F.col("rows").cast("bigint"),
             F.coalesce("min_rating", F.lit(DEFAULT_MIN_RATING)).alias("min_rating"),
             F.coalesce("max_rating", F.lit(DEFAULT_MAX_RATING)).alias("max_rating"),
         ).coalesce(1)
 
-    writer = running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, checkpoint, "profile", build))
+    writer = running.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, "profile", build))
     run(writer, checkpoint, processing_time)
     return current(spark, table, PROFILE_SCHEMA, "profile")
 
@@ -167,20 +148,7 @@ def current(spark: SparkSession, table: str, schema: T.StructType, kind: str) ->
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-# -- current-state listings: merge on read with compaction ----------------------
-
-LATEST_DELTA = "latest-delta"
-LATEST_BASE = "latest-base"
-
-
-def current_latest(spark: SparkSession, table: str) -> DataFrame:
-    """The current-state table: one row per app, its most recent scrape.
-
-    It is the newest compacted base merged with the per-batch deltas
-    committed after it, by the same max-by-scrape-time rule.
-    """
-    log = versioned.read_log(spark, table, APP_LISTINGS, LATEST_DELTA, LATEST_BASE)
-    return clean.latest_per_key(log, "app_id", "scraped_at")
+# -- current-state listings: a table rewritten bucket by bucket -------------------
 
 
 def stream_latest_listings(
@@ -190,36 +158,17 @@ def stream_latest_listings(
     checkpoint: str,
     files_per_batch: int | None = None,
     processing_time: str | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """Keep one row per app, its most recent scrape, as scrapes arrive.
 
-    Each batch is reduced to one row per app and committed as a delta keyed
-    by its batch id, so a batch costs work in proportion to its own size.
-    Readers merge the newest compacted base with the later deltas; every
-    ``compact_every`` batches that merge is written as the new base.  The
-    max-by-scrape-time rule is order-insensitive and idempotent, so late
-    rows and replays never make an older scrape win.
+    Each batch is merged into the current-state table, of which only the
+    buckets with the batch's apps are rewritten.  The most recent scrape wins
+    whatever the order, so late rows and repeated batches change nothing.
     """
     rows = read_stream(spark, source, APP_LISTINGS, files_per_batch)
-    name = _batch_keys(table, checkpoint)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        key = name(sp, batch_id)
-        if not versioned.has_key(sp, table, key):
-            versioned.write_version(
-                clean.latest_per_key(batch, "app_id", "scraped_at"), table, kind=LATEST_DELTA, key=key,
-                version=f"{key}-{versioned.new_version()}",
-            )
-        if (batch_id + 1) % compact_every == 0:
-            versioned.compact_log(
-                sp, table, APP_LISTINGS, LATEST_DELTA, LATEST_BASE, key,
-                reduce=lambda log: clean.latest_per_key(log, "app_id", "scraped_at"),
-            )
-
-    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
-    return current_latest(spark, table)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: history.update_latest(batch, table))
+    run(writer, checkpoint, processing_time)
+    return history.read_latest(spark, table)
 
 
 # -- frequent itemsets: counts of distinct baskets -------------------------------
@@ -227,13 +176,6 @@ def stream_latest_listings(
 ITEMSETS_SCHEMA = T.StructType(
     [T.StructField("items", T.ArrayType(T.StringType())), T.StructField("freq", T.LongType())]
 )
-BASKETS_SCHEMA = T.StructType(
-    [T.StructField("items", T.ArrayType(T.StringType())), T.StructField("n", T.LongType())]
-)
-
-
-def _merged_counts(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy("items").agg(F.sum("n").alias("n"))
 
 
 def stream_frequent_itemsets(
@@ -244,56 +186,27 @@ def stream_frequent_itemsets(
     min_support: float = patterns.DEVELOPER_SUPPORT,
     files_per_batch: int | None = None,
     processing_time: str | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """Frequent developer word sets over all rows so far, updated every batch.
 
-    Support depends on every basket seen, so ``table`` keeps how often each
-    distinct basket occurred.  A batch adds its own counts, and the itemsets
-    are counted from the merged ones, whose number follows the distinct names
-    and not the rows.  An itemset below support drops out and comes back when
-    it qualifies again.
+    Support depends on every basket seen, so the stream's state counts how
+    often each distinct basket occurred, and the itemsets are mined from these
+    counts.  Their number follows the distinct names and not the rows.  An
+    itemset below support drops out and comes back when it qualifies again.
     """
-    baskets_table = f"{table.rstrip('/')}/baskets"
-    result_table = f"{table.rstrip('/')}/itemsets"
-    rows = read_stream(spark, source, APP_LISTINGS, files_per_batch)
-    name = _batch_keys(table, checkpoint)
+    baskets = patterns.developer_baskets(read_stream(spark, source, APP_LISTINGS, files_per_batch))
+    counted = baskets.groupBy(F.array_sort("items").alias("items")).agg(F.count(F.lit(1)).alias("n"))
+
+    def build(batch: DataFrame) -> DataFrame:
+        return patterns.itemsets_of_counts(pin(batch, "counted-baskets"), min_support)
+
+    writer = counted.writeStream.outputMode("complete").foreachBatch(_batch_writer(table, "itemsets", build))
+    run(writer, checkpoint, processing_time)
+    return current(spark, table, ITEMSETS_SCHEMA, "itemsets")
+
+
+# -- scaling metrics: the measurements of each run as state ------------------------
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        key = name(sp, batch_id)
-        if not versioned.has_key(sp, baskets_table, key):
-            counted = patterns.developer_baskets(batch).groupBy(F.array_sort("items").alias("items")).agg(
-                F.count(F.lit(1)).alias("n")
-            )
-            versioned.write_version(
-                counted, baskets_table, kind="baskets", key=key, version=f"{key}-{versioned.new_version()}"
-            )
-        if versioned.has_key(sp, result_table, key):
-            return
-        if (batch_id + 1) % compact_every == 0:
-            versioned.compact_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base", key, reduce=_merged_counts)
-        log = versioned.read_log(sp, baskets_table, BASKETS_SCHEMA, "baskets", "baskets-base")
-        itemsets = patterns.itemsets_of_counts(_merged_counts(log), min_support)
-        versioned.write_version(
-            itemsets, result_table, kind="itemsets", key=key, version=f"{key}-{versioned.new_version()}"
-        )
-
-    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
-    return current(spark, result_table, ITEMSETS_SCHEMA, "itemsets")
-
-
-# -- scaling metrics: measurement log, read where runs were touched ----------------
-
-MEASUREMENTS_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("job", T.StringType()),
-        T.StructField("cores", T.IntegerType()),
-        T.StructField("timing_id", T.LongType()),
-        T.StructField("seconds", T.DoubleType()),
-    ]
-)
 SCALING_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -304,6 +217,13 @@ SCALING_SCHEMA = T.StructType(
         T.StructField("efficiency", T.DoubleType()),
     ]
 )
+_COUNTED_SCALING = T.StructType([*SCALING_SCHEMA.fields, T.StructField("measurements", T.IntegerType())])
+
+
+def _most_measured(rows: DataFrame) -> DataFrame:
+    """For each run and job the rows that rest on the most measurements, once."""
+    most = rows.groupBy("run_id", "job").agg(F.max("measurements").alias("measurements"))
+    return rows.join(most, ["run_id", "job", "measurements"], "left_semi").distinct().select(*_COUNTED_SCALING.fieldNames())
 
 
 def stream_scaling_metrics(
@@ -313,66 +233,26 @@ def stream_scaling_metrics(
     checkpoint: str,
     files_per_batch: int | None = None,
     processing_time: str | None = None,
-    compact_every: int = 8,
 ) -> DataFrame:
     """Per-run speedup and efficiency, kept current while fit timings arrive.
 
-    Each batch's measurements are appended to a committed log; the runs the
-    batch touched are summarised again from all of their logged measurements
-    (copies of one timing_id count once, whichever batches they came in) and
-    committed.  The log is written in order of ``run_id`` and read only between
-    the batch's lowest and highest run; runs are numbered as they start, so
-    this skips the files of older ones.  The current result holds, per run and job, the summary from
-    the latest batch that touched it.
+    The stream's state holds the measurements of each run and job, copies of one
+    ``timing_id`` once.  A batch yields the runs it touched with all of their
+    measurements, whose summary replaces the earlier one in ``table``.
     """
-    log_table = f"{table.rstrip('/')}/measurements"
-    result_table = f"{table.rstrip('/')}/runs"
     rows = read_stream(spark, source, FIT_TIMINGS, files_per_batch)
-    name = _batch_keys(table, checkpoint)
+    runs = rows.groupBy("run_id", "job").agg(F.collect_set(F.struct("cores", "timing_id", "seconds")).alias("measured"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        key = name(sp, batch_id)
-        if not versioned.has_key(sp, log_table, key):
-            versioned.write_version(
-                scaling.distinct_measurements(batch).sort("run_id"), log_table, kind="measurements", key=key,
-                version=f"{key}-{versioned.new_version()}",
-            )
-        if versioned.has_key(sp, result_table, key):
-            return
-        if (batch_id + 1) % compact_every == 0:
-            versioned.compact_log(
-                sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base", key,
-                reduce=lambda log: log.distinct().sort("run_id"),
-            )
-        touched = batch.select("run_id", "job").distinct()
-        lowest, highest = touched.agg(F.min("run_id"), F.max("run_id")).first()
-        log = versioned.read_log(sp, log_table, MEASUREMENTS_SCHEMA, "measurements", "measurements-base")
-        affected = log.where(F.col("run_id").between(lowest, highest)).join(touched, ["run_id", "job"], "left_semi")
-        metrics = scaling.scaling_metrics(scaling.trimmed_median(affected)).withColumn("batch", F.lit(key))
-        versioned.write_version(
-            metrics, result_table, kind="runs", key=key, version=f"{key}-{versioned.new_version()}"
-        )
-        if (batch_id + 1) % compact_every == 0:
-            compacted = _newest_per_run(_runs_log(sp, result_table))
-            versioned.write_version(compacted, result_table, kind="runs-base", key=key)
-
-    run(rows.writeStream.foreachBatch(write), checkpoint, processing_time)
-    return current_scaling(spark, result_table)
-
-
-_RUNS_SCHEMA = T.StructType(SCALING_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-
-
-def _runs_log(spark: SparkSession, result_table: str) -> DataFrame:
-    return versioned.read_log(spark, result_table, _RUNS_SCHEMA, "runs", "runs-base")
-
-
-def _newest_per_run(rows: DataFrame) -> DataFrame:
-    newest = rows.groupBy("run_id", "job").agg(F.max("batch").alias("batch"))
-    return rows.join(newest, ["run_id", "job", "batch"], "left_semi")
-
-
-def current_scaling(spark: SparkSession, result_table: str) -> DataFrame:
-    """Per (run_id, job): the rows written by the newest batch that touched it."""
-    return _newest_per_run(_runs_log(spark, result_table)).select(*SCALING_SCHEMA.fieldNames())
+        batch = pin(batch.withColumn("measurements", F.size("measured")), "measured-runs")
+        single = batch.select("run_id", "job", F.explode("measured").alias("m")).select("run_id", "job", "m.*")
+        metrics = scaling.scaling_metrics(scaling.trimmed_median(single)).join(batch.select("run_id", "job", "measurements"), ["run_id", "job"])
+        bucketed.merge(metrics.select(*_COUNTED_SCALING.fieldNames()), table, "run_id", _most_measured, RUN_BUCKETS)
+
+    run(runs.writeStream.outputMode("update").foreachBatch(write), checkpoint, processing_time)
+    return current_scaling(spark, table)
+
+
+def current_scaling(spark: SparkSession, table: str) -> DataFrame:
+    """The newest summary of every run and job."""
+    return bucketed.read(spark, table, _COUNTED_SCALING).select(*SCALING_SCHEMA.fieldNames())

@@ -23,7 +23,7 @@ def test_lenient_cast(spark):
     vals = [" 4.5 ", "1e3", "1,234", "", "n/a", "NaN", "4,5", "-1", "Infinity", "12.3k", "4.5d", "0x1p3", None]
     df = clean.coerce_numeric(_rating_rows(spark, [(v, "0") for v in vals]))
     got = [r["rating_num"] for r in df.collect()]
-    exp = [4.5, 1000.0, None, None, None, float("nan"), None, -1.0, float("inf"), None, None, None, None]
+    exp = [4.5, 1000.0, None, None, None, float("nan"), None, -1.0, float("inf"), None, 4.5, 8.0, None]
     for g, e in zip(got, exp):
         assert (g is None and e is None) or (isinstance(e, float) and math.isnan(e) and math.isnan(g)) or g == e
 

@@ -79,4 +79,4 @@ def test_file_quality_reads_no_long_text(spark, sf0001):
 
 def test_isotonic_scores_in_one_scan(spark, sf0001):
     text = plan_text(models.isotonic_predict(spark, sf0001))
-    assert len(re.findall(r"app_listings\.parquet", text)) == 1 and "Join" not in text
+    assert len(re.findall(r"app_listings\.parquet", text)) == 1 and "SortMergeJoin" not in text

@@ -55,7 +55,9 @@ def test_tokens_join_back(spark):
         assert (r["d"] is None and r["t"] is None) or " ".join(r["t"]) == r["d"]
 
 
-_NUMBER = re.compile(r"^[\x00-\x20]*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|infinity)|nan)[\x00-\x20]*$", re.I)
+_NUMBER = re.compile(
+    r"^[\x00-\x20]*([+-]?((([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|0x[0-9a-f]+p[0-9]+)[df]?|inf|infinity|nan))[\x00-\x20]*$", re.I
+)
 
 
 def _expected(text):
@@ -64,7 +66,11 @@ def _expected(text):
     t = text.strip("".join(chr(c) for c in range(0x21))).lower()
     if t.lstrip("+-") in ("inf", "infinity"):
         return float("-inf") if t.startswith("-") else float("inf")
-    return float(t)
+    if t.lstrip("+-") == "nan":
+        return float("nan")
+    if "0x" in t:
+        return float.fromhex(re.sub("[df]$", "", t))
+    return float(t.rstrip("df"))
 
 
 def test_lenient_cast_matches_its_rule(spark):

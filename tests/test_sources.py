@@ -144,10 +144,9 @@ def test_half_written_marker_is_no_commit(spark, scratch):
     from marketlens.sources import versioned
 
     os.makedirs(f"{scratch}/t/_commits/batch-1-stopped/_temporary")
-    assert not versioned.has_key(spark, f"{scratch}/t", "batch-1")
-    versioned.write_version(spark.range(3), f"{scratch}/t", key="batch-1", version="batch-1-again")
-    assert versioned.has_key(spark, f"{scratch}/t", "batch-1")
-    assert not versioned.has_key(spark, f"{scratch}/t", "batch-2")
+    assert versioned.latest(spark, f"{scratch}/t") is None
+    versioned.write_version(spark.range(3), f"{scratch}/t", version="batch-1-again")
+    assert versioned.latest(spark, f"{scratch}/t")["version"] == "batch-1-again"
 
 
 def test_uncommitted_write_is_invisible(spark, scratch):

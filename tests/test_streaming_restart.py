@@ -129,8 +129,8 @@ def test_long_running_stream_stops_cleanly(spark, sf0001, scratch):
 STREAMS = {
     "latest": (jobs.stream_latest_listings, "app_listings", ""),
     "profile": (jobs.stream_profile, "app_listings", ""),
-    "itemsets": (jobs.stream_frequent_itemsets, "app_listings", "/baskets"),
-    "scaling": (jobs.stream_scaling_metrics, "fit_timings", "/measurements"),
+    "itemsets": (jobs.stream_frequent_itemsets, "app_listings", ""),
+    "scaling": (jobs.stream_scaling_metrics, "fit_timings", ""),
 }
 
 
@@ -152,7 +152,7 @@ def test_new_checkpoint_on_an_existing_table(spark, sf0001, scratch, name):
     first, second = _split(spark, sf0001, stored, order)
     _land(first, f"{scratch}/src", "a")
     job(spark, f"{scratch}/src/*", f"{scratch}/t", f"{scratch}/c1")
-    if name == "profile":  # its running state lives in the checkpoint, so a new stream reads all rows
+    if name != "latest":  # the others' state lives in the checkpoint, so a new stream reads all rows
         _land(second, f"{scratch}/src", "b")
         source = f"{scratch}/src/*"
     else:
