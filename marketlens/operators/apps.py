@@ -9,8 +9,8 @@ from marketlens.functions.numeric import is_finite, lenient_double
 from marketlens.functions.text import tokenize
 from marketlens.operators.clean import latest_per_key, require_columns
 
-# Text made only of white space, no-break spaces included.
-BLANK = r"^[\t\n\x0B\f\r \x{00A0}]*$"
+# Text made only of white space, no-break spaces of any width included.
+BLANK = r"^[\t-\r\x{0085}\p{Z}]*\z"
 # Scraped forms of the measures, letter case and outer white space aside.
 RATING_TEXT = r"(?i)^[\x00-\x20]*([0-9]+([.,][0-9]+)?)( out of 5 stars)?[\x00-\x20]*\z"
 REVIEWS_TEXT = r"(?i)^[\x00-\x20]*(([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?)(k?)( reviews)?[\x00-\x20]*\z"

@@ -32,7 +32,7 @@ SELECT app_id, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_
 FROM app_listings GROUP BY app_id
 """
 
-_BLANK = r"^[\t\n\x0B\f\r \x{00A0}]*$"
+_BLANK = r"^[\t-\r\x{0085}\p{Z}]*$"
 _WORDS = "[0-9]+|[0-9]{1,3}(?:,[0-9]{3})+"
 
 APP_CATALOGUE_SQL = f"""

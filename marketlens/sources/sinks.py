@@ -2,22 +2,21 @@
 JSON document at a target location, each write replacing the previous one.
 
 Both sinks build their output from the (small) result frames with Spark and
-write it as a new committed version of the target (see ``versioned``), so a
-reader sees exactly one run's results and a failed write raises instead of
-leaving a partial result visible.
+write it to the partition ``run=current`` of the target.  Each write replaces
+that partition and nothing else, so any reader that opens the target finds
+exactly the newest run's results.  A failed write raises.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.formatting import fixed_decimals, percent, times_suffix
 from marketlens.functions.text import file_type
-from marketlens.sources import versioned
 from marketlens.sources.readers import JSON_WRITE_OPTIONS
 
 RESULTS_SCHEMA = T.StructType(
@@ -98,15 +97,17 @@ def results_rows(
     return out
 
 
-def write_results_table(rows: DataFrame, target: str) -> DataFrame:
-    """Store the results rows at ``target``, replacing the previous run; returns them read back."""
-    spark = rows.sparkSession
-    version = versioned.write_version(rows.coalesce(1), target, kind="results")
-    return spark.read.schema(RESULTS_SCHEMA).parquet(versioned.data_path(target, version))
+def _replace_run(rows: DataFrame, target: str, fmt: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Put ``rows`` (a few) in place of the previous run's at ``target`` and read them back."""
+    writer = rows.coalesce(1).withColumn("run", F.lit("current")).write.mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "dynamic").options(**(options or {}))
+    writer.partitionBy("run").format(fmt).save(target)
+    return rows.sparkSession.read.schema(rows.schema).format(fmt).load(target).select(*rows.columns)
 
 
-def read_results_table(spark: SparkSession, target: str) -> DataFrame | None:
-    return versioned.read_latest(spark, target, RESULTS_SCHEMA, kind="results")
+def write_results_table(rows: DataFrame, target: str) -> DataFrame:
+    """Store the results rows at ``target``, replacing the previous run; returns them read back."""
+    return _replace_run(rows.select(*RESULTS_SCHEMA.fieldNames()), target, "parquet")
 
 
 def _one_row(df: DataFrame) -> DataFrame:
@@ -169,12 +170,4 @@ def results_document(
 
 def write_results_json(document: DataFrame, target: str) -> DataFrame:
     """Store the document as one JSON file at ``target``, replacing the previous one."""
-    spark = document.sparkSession
-    version = versioned.write_version(
-        document.coalesce(1), target, kind="document", fmt="json", options=JSON_WRITE_OPTIONS
-    )
-    return spark.read.schema(DOCUMENT_SCHEMA).json(versioned.data_path(target, version))
-
-
-def read_results_json(spark: SparkSession, target: str) -> DataFrame | None:
-    return versioned.read_latest(spark, target, DOCUMENT_SCHEMA, fmt="json", kind="document")
+    return _replace_run(document.select(*DOCUMENT_SCHEMA.fieldNames()), target, "json", JSON_WRITE_OPTIONS)

@@ -177,7 +177,7 @@ def test_results_table_replaces_previous_run(spark, scratch):
     sinks.write_results_table(sinks.results_rows(**parts), target)
     parts["rmse"] = spark.createDataFrame([(3, 0.75)], "n long, rmse double")
     sinks.write_results_table(sinks.results_rows(**parts), target)
-    back = sinks.read_results_table(spark, target)
+    back = spark.read.parquet(target).drop("run")
     rows = {(r["section"], r["item"], r["metric"]): (r["value"], r["text"]) for r in back.collect()}
     assert rows[("machine_learning", "isotonic_regression", "rmse")] == (0.75, None)
     assert rows[("statistics", "Data Types", "value")] == (None, "Text")
@@ -190,7 +190,7 @@ def test_results_document(spark, scratch):
     target = f"{scratch}/doc"
     doc = sinks.results_document(TS, "in/data.json", **_parts(spark))
     sinks.write_results_json(doc, target)
-    back = sinks.read_results_json(spark, target).collect()
+    back = spark.read.schema(sinks.DOCUMENT_SCHEMA).json(target).drop("run").collect()
     assert len(back) == 1
     d = back[0]
     assert d["timestamp"] == TS and d["processed_file_type"] == "json"
