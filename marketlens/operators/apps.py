@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import is_finite, lenient_double
@@ -80,3 +80,34 @@ def word_ratings(listings: DataFrame) -> DataFrame:
         "word", "apps", (F.col("ratings") / F.col("apps")).alias("avg_with"),
         F.when(F.col("others") > 0, without).alias("avg_without"),
     )
+
+
+def market_history(listings: DataFrame) -> DataFrame:
+    """The whole marketplace at the end of each UTC month that has scrapes.
+
+    Every app scraped by then counts once, with its newest scrape up to then:
+    ``(month, apps, new_apps, rated_apps, avg_rating, reviews, top_developer_apps)``.
+    Apps reduce to one row for each month with scrapes, which then stands for
+    all months until the app's next one.
+    """
+    require_columns(listings, "app_id", "scraped_at", "developer_link", "rating_num", "reviews_num")
+    month = F.trunc(F.to_utc_timestamp("scraped_at", F.current_timezone()), "month")
+    newest = F.max(F.struct("scraped_at", "developer_link", "rating_num", "reviews_num")).alias("newest")
+    scraped = listings.where("scraped_at IS NOT NULL").groupBy("app_id", month.alias("since")).agg(newest)
+    own = Window.partitionBy("app_id").orderBy("since")  # one row for each month
+    states = scraped.withColumns({"until": F.lead("since").over(own), "first": F.lag("since").over(own).isNull()})
+    # One value for each month.
+    months = F.array(*[F.lit(r["since"]) for r in scraped.select("since").distinct().collect()]).cast("array<date>")
+    stands = F.filter(months, lambda m: (m >= F.col("since")) & F.coalesce(m < F.col("until"), F.lit(True)))
+    rating, reviews = F.col("newest.rating_num"), F.col("newest.reviews_num")
+    rated = F.when((rating > 0) & (rating <= 5), rating)
+    by_developer = states.withColumn("month", F.explode(stands)).groupBy("month", "newest.developer_link").agg(
+        F.count(F.lit(1)).alias("apps"), F.count_if(F.col("first") & (F.col("month") == F.col("since"))).alias("new"),
+        F.count(rated).alias("rated"), F.sum(rated).alias("ratings"),
+        F.sum(F.when(is_finite(reviews) & (reviews >= 0), reviews)).alias("reviews"),
+    )
+    return by_developer.groupBy("month").agg(
+        F.sum("apps").alias("apps"), F.sum("new").alias("new_apps"), F.sum("rated").alias("rated_apps"),
+        F.try_divide(F.sum("ratings"), F.sum("rated")).alias("avg_rating"),
+        F.coalesce(F.sum("reviews"), F.lit(0.0)).alias("reviews"), F.max("apps").alias("top_developer_apps"),
+    )

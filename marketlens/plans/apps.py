@@ -70,3 +70,24 @@ SELECT word, count(*)::BIGINT AS apps, avg(r) AS avg_with,
        CASE WHEN any_value(n) > count(*) THEN (any_value(s) - sum(r)) / (any_value(n) - count(*)) END AS avg_without
 FROM w, t WHERE word <> '' GROUP BY word
 """
+
+
+def market_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The marketplace's apps, ratings, reviews and largest developer, month by month."""
+    return apps.market_history(measured_listings(spark, tables_dir))
+
+
+MARKET_HISTORY_SQL = f"""
+WITH s AS (SELECT app_id, scraped_at, any_value(developer_link) AS dev, any_value(rating_num) AS rating, any_value(reviews_num) AS reviews
+  FROM ({MEASURED_LISTINGS_SQL}) GROUP BY app_id, scraped_at),
+m AS (SELECT DISTINCT date_trunc('month', scraped_at)::DATE AS month FROM s),
+c AS (SELECT month, s.*, row_number() OVER (PARTITION BY month, app_id ORDER BY scraped_at DESC) AS place,
+    min(scraped_at) OVER (PARTITION BY month, app_id) AS first_at
+  FROM m JOIN s ON date_trunc('month', scraped_at)::DATE <= month),
+d AS (SELECT month, dev, count(*) AS apps FROM c WHERE place = 1 GROUP BY month, dev)
+SELECT month, count(*)::BIGINT AS apps, count(*) FILTER (WHERE date_trunc('month', first_at)::DATE = month)::BIGINT AS new_apps,
+  count(*) FILTER (WHERE rating > 0 AND rating <= 5)::BIGINT AS rated_apps, avg(rating) FILTER (WHERE rating > 0 AND rating <= 5) AS avg_rating,
+  coalesce(sum(reviews) FILTER (WHERE isfinite(reviews) AND reviews >= 0), 0)::DOUBLE AS reviews,
+  (SELECT max(apps) FROM d WHERE d.month = c.month)::BIGINT AS top_developer_apps
+FROM c WHERE place = 1 GROUP BY month
+"""
