@@ -29,6 +29,7 @@ from marketlens.llm.words import text_slices
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 PLAIN_PERCENT = 10
 SUFFIX_FIRST_PERCENT = 20
+ROWS_AT_ONCE = 256
 
 _CUT = "struct<n_tokens:bigint,prefix_chars:bigint,middle_chars:bigint,output:string>"
 _CUT_FIELDS = ["n_tokens", "prefix_chars", "middle_chars", "output"]
@@ -83,7 +84,7 @@ def _cut(text: pa.Array, form: pa.Array, one: pa.Array, other: pa.Array) -> pa.A
     forms = form.to_pylist()
     draws = np.stack([one.to_numpy(zero_copy_only=False), other.to_numpy(zero_copy_only=False)]).astype(np.int64)
     tokens, prefixes, middles = (np.zeros(len(text), dtype=np.int64) for _ in range(3))
-    outputs: list[bytes] = []
+    outputs = [pa.array([], pa.string())]
     for low, data, offsets in text_slices(text):
         leads = (data & 0xC0) != 0x80  # the first byte of each character
         letters = _LETTER[data]
@@ -100,17 +101,22 @@ def _cut(text: pa.Array, form: pa.Array, one: pa.Array, other: pa.Array) -> pa.A
         cuts = np.minimum(starts[cuts], offsets[1:])
         prefixes[low:high] = chars[cuts[0]] - chars[offsets[:-1]]
         middles[low:high] = chars[cuts[1]] - chars[cuts[0]]
+        made = []
         for i, own in enumerate(forms[low:high]):
             whole = data[offsets[i] : offsets[i + 1]].tobytes()
-            outputs.append(whole if own == "plain" else arrange(whole, *(cuts[:, i] - offsets[i]).tolist(), own))
+            made.append(whole if own == "plain" else arrange(whole, *(cuts[:, i] - offsets[i]).tolist(), own))
+        outputs.append(pa.array(made, pa.binary()).cast(pa.string()))
     plain = pa.array(np.array([f == "plain" for f in forms], dtype=bool))
     hidden = [pa.array(tokens)] + [pa.array(c, mask=plain.to_numpy(zero_copy_only=False)) for c in (prefixes, middles)]
-    return pa.StructArray.from_arrays([*hidden, pa.array(outputs, pa.binary()).cast(pa.string())], _CUT_FIELDS)
+    return pa.StructArray.from_arrays([*hidden, pa.concat_arrays(outputs)], _CUT_FIELDS)
 
 
 def _restored(output: pa.Array, form: pa.Array) -> pa.Array:
-    texts = [t if f == "plain" else rearrange(t, f) for t, f in zip(output.cast(pa.binary()).to_pylist(), form.to_pylist())]
-    return pa.array(texts, pa.binary()).cast(pa.string())
+    parts = [pa.array([], pa.string())]
+    for low in range(0, len(output), ROWS_AT_ONCE):
+        rows = zip(output.slice(low, ROWS_AT_ONCE).cast(pa.binary()).to_pylist(), form.slice(low, ROWS_AT_ONCE).to_pylist())
+        parts.append(pa.array([t if f == "plain" else rearrange(t, f) for t, f in rows], pa.binary()).cast(pa.string()))
+    return pa.concat_arrays(parts)
 
 
 def _draw(digest: Column, place: int) -> Column:
