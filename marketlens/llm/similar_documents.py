@@ -2,26 +2,27 @@
 
 Documents with the same set of shingles are one node from the start, so exact
 copies never meet each other.  Each node has a MinHash signature, cut into
-``TREES`` labels of up to ``DEPTH`` minima.  A tree is a prefix trie of its
-labels, and similar nodes share a long prefix in some tree.  Prefixes start at
-full depth and are shortened until a pair at the similarity limit is expected
-to meet with probability ``RECALL``.
-
-Nodes that share a prefix are compared in two passes:
-
-1. By signature.  This discards chance meetings and joins the others into
-   families, which are small groups of near copies.
-2. Exactly.  The shingles of each family are brought together once and every
-   pair in it is counted.
-
-A group of more than ``BLOCK`` nodes is dealt into blocks, and every two blocks
-meet in a task of their own.  Tasks return one row for each node, with its
-links counted and the smallest node it is connected to, never a row for each
-pair.
+``TREES`` labels of ``DEPTH`` minima.  A tree is the prefix trie of its labels,
+and similar nodes share a long prefix in some tree.
+
+1. Nodes meet where their whole labels agree, and their signatures are
+   compared.  This discards chance meetings and joins the others into families.
+2. Prefixes are shortened and nodes meet again, but only below a prefix that
+   brings different families together.  This goes on until a pair at the
+   similarity limit is expected to have met with probability ``RECALL``.
+3. The shingles of each family are brought together once and every pair that
+   can reach the limit is counted exactly.
+
+Sets of very different sizes cannot be similar, so a family is sorted into size
+classes, and only neighbouring classes meet.  A group of more than ``BLOCK``
+nodes is dealt into blocks, and every two blocks meet in a task of their own.
+Tasks return one row for each node, with its links counted and the smallest
+node it is connected to, never a row for each pair.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,11 +45,22 @@ MARGIN = 0.2
 _COLUMNS = 8192
 
 
-def prefix_length(similarity: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest prefix with the expected recall at the similarity limit."""
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
+def prefix_lengths(
+    similarity: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL
+) -> list[int]:
+    """The prefix lengths to try, from whole labels down to the recall wanted.
+
+    Each step shortens until at most a tenth of the pairs missed before are
+    still missed, for pairs at the similarity limit.
+    """
+    def missed(length: int) -> float:
+        return (1 - similarity**length) ** trees
+
+    lengths = [depth]
+    while lengths[-1] > 1 and missed(lengths[-1]) > 1 - recall:
+        goal = max(missed(lengths[-1]) / 10, 1 - recall)
+        lengths.append(next((n for n in range(lengths[-1] - 1, 1, -1) if missed(n) <= goal), 1))
+    return lengths
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,25 +82,31 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(shingle: int, minima: int):
-    factors = np.random.default_rng(10).integers(0, 2**63, minima, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(10).integers(0, 2**31, minima, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-    @F.arrow_udf("struct<node:bigint,signature:binary>")
+    @F.arrow_udf("struct<node:bigint,shingles:int,signature:binary>")
     def signatures(text: pa.Array) -> pa.Array:
-        nodes, rows = [], []
+        nodes, sizes, rows = [], [np.zeros(0, dtype=np.int64)], []
         for words in word_slices(text):
             grams, bounds = shingle_sets(words, shingle)
+            sizes.append(np.diff(bounds))
             filled = np.flatnonzero(np.diff(bounds))
             least = np.zeros((words.high - words.low, minima), dtype="<u4")
             total = np.zeros(words.high - words.low, dtype=np.uint64)
             if len(filled):
                 total[filled] = np.add.reduceat(mix(grams), bounds[filled])
+                short = (grams >> np.uint64(32)).astype(np.uint32)
                 for k, factor in enumerate(factors):
-                    least[filled, k] = np.minimum.reduceat((grams * factor) >> np.uint64(32), bounds[filled])
+                    least[filled, k] = np.minimum.reduceat(short * factor, bounds[filled])
             empty = np.diff(bounds) == 0
             nodes.append(pa.array(mix(total).view(np.int64), mask=empty))
             rows += [row.tobytes() for row in least]
         return pa.StructArray.from_arrays(
-            [pa.concat_arrays(nodes) if nodes else pa.array([], pa.int64()), pa.array(rows, pa.binary())], ["node", "signature"]
+            [
+                pa.concat_arrays(nodes) if nodes else pa.array([], pa.int64()),
+                pa.array(np.concatenate(sizes).astype(np.int32)), pa.array(rows, pa.binary()),
+            ],
+            ["node", "shingles", "signature"],
         )
 
     return signatures
@@ -146,7 +164,7 @@ def _meet(links: Callable[[pa.Array, np.ndarray], np.ndarray]):
                 own, copies = group.column("own").to_numpy(), group.column("copies").to_numpy()
                 linked = links(group.column("content").combine_chunks(), group.column("node").to_numpy())
                 np.fill_diagonal(linked, False)
-                if own.min() != own.max():  # two blocks: pairs within one are counted elsewhere
+                if group.column("crossed")[0].as_py():  # two blocks: pairs within one are counted elsewhere
                     linked &= own[:, None] != own
                 some = linked.any(axis=1)
                 node = group.column("node").to_numpy()
@@ -195,44 +213,81 @@ def _similar_sets(similarity: float) -> Callable:
 
 
 def _compare(rows: DataFrame, group: str, links: Callable) -> DataFrame:
-    """``(a, b, links)`` from the rows (group, members, node, copies, content)."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = rows.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    """``(a, b, links)`` from the rows (group, classes, class, node, copies, content).
+
+    ``classes`` maps each size class of the group to its number of members.
+    Members of a class meet each other and those of the classes next to it.
+    """
+    def blocks(size_class):
+        return F.ceil(F.coalesce(F.element_at("classes", size_class), F.lit(0)) / BLOCK).cast("int")
+
+    def block_ids(size_class):
+        first = size_class.cast("bigint") * 2**32
+        return F.when(
+            blocks(size_class) > 0, F.transform(F.sequence(F.lit(0), blocks(size_class) - 1), lambda block: first + block)
+        ).otherwise(F.array().cast("array<bigint>"))
+
+    own_class = F.col("class")
+    own = own_class.cast("bigint") * 2**32 + F.pmod(F.xxhash64("node"), blocks(own_class))
+    others = F.concat(*[block_ids(own_class + step) for step in (-1, 0, 1)])
+    dealt = rows.withColumn("own", own).withColumn("other", F.explode(others))
     meeting = F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other"))
     return (
-        dealt.select(meeting.alias("meeting"), "node", "own", "copies", "content")
+        dealt.select(meeting.alias("meeting"), (F.col("own") != F.col("other")).alias("crossed"), "node", "own", "copies", "content")
         .repartition("meeting").sortWithinPartitions("meeting")
         .mapInArrow(_meet(links), "a bigint, b bigint, links bigint")
     )
 
 
+def _families(nodes: DataFrame, similarity: float) -> DataFrame:
+    """``(node, root)`` for nodes whose signatures are near those of others."""
+    width = 4 * DEPTH
+    least, met = similarity - MARGIN, None
+    for length in prefix_lengths(similarity):
+        prefixes = [F.xxhash64(F.lit(t), F.substring("signature", t * width + 1, 4 * length)) for t in range(TREES)]
+        if met is None:
+            known = nodes.withColumn("family", F.col("node"))
+        else:
+            root = met.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("family"))
+            known = nodes.join(root, "node", "left").withColumn("family", F.coalesce("family", "node"))
+        tries = known.select("node", "family", F.explode(F.array(*prefixes)).alias("prefix"))
+        open_prefixes = (
+            tries.groupBy("prefix")
+            .agg(F.count("node").cast("int").alias("members"), F.min("family").alias("low"), F.max("family").alias("high"))
+            .where("low < high").select("prefix", F.create_map(F.lit(0), F.col("members")).alias("classes"))
+        )
+        below = tries.join(open_prefixes, "prefix").join(nodes, "node").select(
+            "prefix", "classes", F.lit(0).alias("class"), "node", "copies", F.col("signature").alias("content")
+        )
+        found = saved(_compare(below, "prefix", _similar_signatures(least)).select("a", "b"), "met")
+        met = found if met is None else met.unionByName(found)
+    return connected_components(met)
+
+
 def _classes(documents: DataFrame, similarity: float, shingle: int) -> DataFrame:
     """``(key, doc_id, class_id, n_links)``; equal keys have equal ids and texts."""
     send_package(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    depth = prefix_length(similarity)
-    width = 4 * depth
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", text.alias("text"))
     signed = saved(
-        texts.withColumn("s", _signatures(shingle, TREES * depth)("text")).select("key", "doc_id", "s.*"), "signatures"
+        texts.withColumn("s", _signatures(shingle, TREES * DEPTH)("text")).select("key", "doc_id", "s.*"), "signatures"
     )
     nodes = saved(
-        signed.where("node IS NOT NULL").groupBy("node", "signature")
+        signed.where("node IS NOT NULL").groupBy("node", "shingles", "signature")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min("key").alias("key")),
         "nodes",
     )
-    labels = [F.xxhash64(F.lit(t), F.substring("signature", t * width + 1, width)) for t in range(TREES)]
-    prefixes = nodes.select("node", F.explode(F.array(*labels)).alias("prefix"))
-    shared = prefixes.groupBy("prefix").agg(F.count("node").alias("members")).where("members > 1")
-    met = prefixes.join(shared, "prefix").join(nodes.select("node", "copies", F.col("signature").alias("content")), "node")
-    families = connected_components(_compare(met, "prefix", _similar_signatures(similarity - MARGIN)).select("a", "b"))
-
-    members = families.groupBy("root").agg(F.count("node").alias("members"))
-    near = families.join(members, "root").join(nodes.select("node", "copies", "key"), "node")
+    # Sizes of similar sets differ by a factor of the similarity at most: by one class.
+    size_class = F.floor(F.log("shingles") / -math.log(similarity - 1e-6)).cast("int") if similarity < 1 else F.col("shingles")
+    near = _families(nodes, similarity).join(
+        nodes.select("node", "copies", "key", size_class.alias("class")), "node"
+    )
+    sizes = near.groupBy("root", "class").agg(F.count("node").cast("int").alias("members")).groupBy("root").agg(
+        F.map_from_entries(F.collect_list(F.struct("class", "members"))).alias("classes")
+    )
     sets = (
-        texts.select("key", "text").join(near, "key").dropDuplicates(["key"])
-        .select("root", "members", "node", "copies", _shingles(shingle)("text").alias("content"))
+        texts.select("key", "text").join(near.join(sizes, "root"), "key").dropDuplicates(["key"])
+        .select("root", "classes", "class", "node", "copies", _shingles(shingle)("text").alias("content"))
     )
     links = saved(_compare(sets, "root", _similar_sets(similarity)), "links")
     joined = connected_components(links.select("a", "b"))

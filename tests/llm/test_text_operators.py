@@ -99,6 +99,32 @@ def test_large_groups_meet_in_blocks(spark, monkeypatch):
     assert {(r["class_id"], r["n_links"]) for r in found} == {(0, 14)}
 
 
+def test_links_at_the_similarity_limit(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BLOCK", 8)
+    rng = random.Random(10)
+    texts = []
+    for _ in range(60):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(60, 300))]
+        for _ in range(6):  # shorter by up to a quarter, or with a few other words
+            own = base[: len(base) - rng.randint(0, len(base) // 4)]
+            for _ in range(rng.randint(0, 3)):
+                own[rng.randrange(len(own))] = "other"
+            texts.append(" ".join(own))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [sum(j != i and len(a & b) >= 0.8 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    found = similar_documents.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    counted = {r["doc_id"]: r["n_links"] for r in found.collect()}
+    assert all(counted[i] <= n for i, n in enumerate(links))
+    assert sum(counted.values()) >= 0.99 * sum(links) > 500
+
+
+def test_prefixes_shorten_until_the_recall_is_reached():
+    assert similar_documents.prefix_lengths(0.8, trees=16, depth=8, recall=0.9) == [8]
+    assert similar_documents.prefix_lengths(0.8, trees=16, depth=8, recall=0.995) == [8, 5]
+    lengths = similar_documents.prefix_lengths(0.5, trees=16, depth=8, recall=0.99)
+    assert lengths == sorted(set(lengths), reverse=True) and 1 - (1 - 0.5 ** lengths[-1]) ** 16 >= 0.99
+
+
 def test_components_of_a_path(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
