@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import distinct_items, tokenize
-from marketlens.operators import clean, history, patterns, profile as prof
+from marketlens.operators import clean, columns, history, patterns, profile as prof
 from marketlens.pinning import fresh_path
 from marketlens.plans.duck import MEASURED_LISTINGS_SQL, canonical_name_sql, finite_sql, lenient_double_sql
 from marketlens.tables import read_table
 
 
+def column_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps, different values, numbers and the most frequent value of each listing column."""
+    return columns.column_statistics(listings(spark, tables_dir))
+
+
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored app_listings rows as landed."""
     return read_table(spark, tables_dir, "app_listings")
@@ -513,3 +518,28 @@ SELECT f.file_id, f.prev_file_id, coalesce(c.apps, 0)::BIGINT AS apps,
        CASE WHEN f.prev_file_id IS NOT NULL THEN coalesce(s.shared, 0) END::BIGINT AS shared_apps
 FROM f LEFT JOIN c USING (file_id) LEFT JOIN s USING (file_id)
 """
+
+_COLUMN_TEXTS = {
+    **{c: ("number", f"{c}::VARCHAR") for c in ("app_id", "file_id")},
+    **{c: ("time", f"strftime({c} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')") for c in ("scraped_at", "landed_at")},
+    **{c: ("text", c) for c in (
+        "url", "title", "developer", "developer_link", "icon", "rating", "reviews_count", "pricing_hint", "tagline", "description",
+    )},
+}
+COLUMN_STATISTICS_SQL = f"""
+WITH v AS ({" UNION ALL ".join(
+    f"SELECT '{name}' AS name, '{kind}' AS kind, {text} AS value FROM app_listings" for name, (kind, text) in _COLUMN_TEXTS.items()
+)}),
+x AS (SELECT *, CASE WHEN kind <> 'time' THEN {lenient_double_sql('value')} END AS d FROM v),
+f AS (SELECT *, CASE WHEN isfinite(d) THEN d END AS number FROM x),
+top AS (
+  SELECT name, value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY name, value
+  QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, value) = 1
+)
+SELECT f.name AS "column", count(*) - count(f.value) AS nulls,
+       count(*) FILTER (kind = 'text' AND regexp_matches(f.value, '^[\\x00-\\x20]*\\z')) AS blanks,
+       count(DISTINCT f.value) AS distinct_values, count(number) AS numbers, min(number) AS min_number,
+       median(number) AS median_number, max(number) AS max_number,
+       any_value(top.value) AS top_value, coalesce(any_value(top.n), 0) AS top_count
+FROM f LEFT JOIN top USING (name) GROUP BY f.name
+"""

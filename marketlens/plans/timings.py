@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from marketlens.operators import clean, regression, runs, scaling
+from marketlens.operators import clean, fit_watch, regression, runs, scaling
 from marketlens.plans.listings import measured_listings
 from marketlens.tables import read_table
 
@@ -42,6 +42,11 @@ def resolve_run_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fit_time_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each run's fits took longer than those of the 30 days before."""
+    return fit_watch.fit_time_watch(trimmed_median(spark, tables_dir), read_table(spark, tables_dir, "analysis_runs"))
+
+
 def fit_timing_test(
     spark: SparkSession,
     tables_dir: str,
@@ -109,3 +114,21 @@ SELECT r.run_id,
        END AS processed_file_type
 FROM analysis_runs r LEFT JOIN source_files f ON r.file_id = f.file_id
 """
+
+FIT_TIME_WATCH_SQL = f"""
+WITH m AS (
+  SELECT run_id, job, cores, started_at, median_seconds
+  FROM ({TRIMMED_MEDIAN_SQL}) t
+  JOIN (SELECT run_id, min(started_at) AS started_at FROM analysis_runs GROUP BY run_id) r USING (run_id)
+  WHERE median_seconds IS NOT NULL
+),
+w AS (
+  SELECT a.run_id, a.job, a.cores, a.started_at, a.median_seconds, count(b.run_id) AS earlier_runs,
+         median(b.median_seconds) AS usual_seconds
+  FROM m a LEFT JOIN m b
+    ON a.job IS NOT DISTINCT FROM b.job AND a.cores IS NOT DISTINCT FROM b.cores
+   AND b.started_at < a.started_at AND b.started_at >= a.started_at - INTERVAL 720 HOUR
+  GROUP BY a.run_id, a.job, a.cores, a.started_at, a.median_seconds
+)
+SELECT *, CASE WHEN usual_seconds <> 0 THEN median_seconds / usual_seconds END AS ratio FROM w
+"""
