@@ -27,7 +27,7 @@ JOBS = {
             "biggest_rating_moves", "developer_portfolio", "pricing_model_mix",
             "review_velocity", "fastest_growing_apps", "file_overlap",
         ]),
-        (apps, ["app_lifecycle", "app_catalogue", "word_ratings"]),
+        (apps, ["app_lifecycle", "app_catalogue", "word_ratings", "market_history"]),
         (models, [
             "linear_regression", "file_regressions", "isotonic_fit", "isotonic_predict", "isotonic_rmse",
             "file_isotonic_rmse", "cluster_centers", "kmeans", "frequent_itemsets", "top_itemsets",
@@ -44,6 +44,8 @@ JOBS = {
 WRITERS = {
     "full_analysis": analysis.full_analysis,
     "analyse_file": landed.analyse_file,
+    "search_index": apps.search_index,
+    "undo_delivery": apps.undo_delivery,
     "write_results_table": analysis.write_results_table,
     "write_results_json": analysis.write_results_json,
 }

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import apps
+from marketlens.operators import apps, deliveries, search
+from marketlens.pinning import fresh_path
 from marketlens.plans.duck import MEASURED_LISTINGS_SQL, finite_sql, lenient_double_sql
-from marketlens.plans.listings import listings, measured_listings
+from marketlens.plans.listings import LATEST_LISTINGS_SQL, listings, measured_listings
+from marketlens.tables import read_table
 
 
 def app_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,3 +93,39 @@ SELECT month, count(*)::BIGINT AS apps, count(*) FILTER (WHERE date_trunc('month
   (SELECT max(apps) FROM d WHERE d.month = c.month)::BIGINT AS top_developer_apps
 FROM c WHERE place = 1 GROUP BY month
 """
+
+
+def search_index(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Index the apps' latest texts at ``target`` and list each word's ten best apps.
+
+    Without ``target`` the index is new and lies in the shared checkpoint folder.
+    """
+    index = search.write_index(listings(spark, tables_dir), target or fresh_path(spark, "search-index"))
+    return search.best_apps(index)
+
+
+def undo_delivery(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Land all listings at ``target``, take the newest file of each origin back,
+    and return each app's most recent remaining scrape.  ``target`` is as in
+    ``search_index``."""
+    target = target or fresh_path(spark, "deliveries")
+    deliveries.land(listings(spark, tables_dir), target)
+    return deliveries.withdraw(deliveries.newest_files(read_table(spark, tables_dir, "source_files")), target)
+
+
+SEARCH_INDEX_SQL = f"""
+WITH t AS (
+  SELECT app_id, list_transform(regexp_extract_all(concat_ws(' ', title, tagline, description), '[\\p{{L}}\\p{{M}}\\p{{N}}]+'),
+    lambda w: lower(w)) AS words FROM ({LATEST_LISTINGS_SQL})),
+a AS (SELECT count(*) AS n, avg(len(words)) AS mean FROM t WHERE len(words) > 0),
+u AS (SELECT app_id, len(words) AS length, unnest(words) AS word FROM t),
+c AS (SELECT app_id, length, word, count(*) AS tf FROM u GROUP BY ALL),
+f AS (SELECT *, count(*) OVER (PARTITION BY word) AS apps FROM c),
+s AS (SELECT word, app_id, apps, round(ln(1 + (n - apps + 0.5) / (apps + 0.5)) * tf * 2.2
+    / (tf + 1.2 * (0.25 + 0.75 * length / mean)), 6) AS score FROM f, a),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY score DESC, app_id) AS rank FROM s)
+SELECT word, rank::INTEGER AS rank, app_id, score, apps::BIGINT AS apps FROM r WHERE rank <= 10
+"""
+
+UNDO_DELIVERY_SQL = LATEST_LISTINGS_SQL.replace("FROM app_listings)", """FROM app_listings WHERE file_id NOT IN (
+  SELECT arg_max(file_id, (landed_at, file_id)) FROM source_files GROUP BY origin))""")
