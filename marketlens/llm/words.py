@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 KEPT_POWERS = 1 << 21
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
