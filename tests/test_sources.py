@@ -7,6 +7,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from marketlens.operators import clean
@@ -227,3 +228,18 @@ def test_files_size(spark, scratch):
     )
     row = readers.files_size(spark, f"{scratch}/sized").collect()[0]
     assert row["files"] >= 1 and math.isclose(row["size_mb"], on_disk / 1048576.0)
+
+
+def test_one_of_many_like_headers_is_parsed(spark, scratch, monkeypatch):
+    texts = {f"{i}.csv": f"app_id,Rating\n{i},4\n" for i in range(5)} | {
+        "other.csv": "rating,app_id\n4,5\n", "quoted.csv": '"app\nid",rating\n6,4\n', "late.csv": "\n\napp_id,url\n7,u\n", "empty.csv": "",
+    }
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="") as file:
+            file.write(text)
+    parsed = []
+    plain = DataFrameReader.csv
+    monkeypatch.setattr(DataFrameReader, "csv", lambda self, path, **more: parsed.append(path) or plain(self, path, **more))
+    found = readers.headers(spark, [f"{scratch}/{name}" for name in texts], readers.CSV_READ_OPTIONS)
+    assert found == [("app_id", "rating")] * 5 + [("rating", "app_id"), ("app\nid", "rating"), ("app_id", "url"), ()]
+    assert len(parsed) == 5
