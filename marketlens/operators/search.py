@@ -43,9 +43,19 @@ def word_uses(listings: DataFrame) -> DataFrame:
     require_columns(listings, "app_id", "scraped_at", *TEXTS)
     latest = latest_per_key(listings.select("app_id", "scraped_at", *TEXTS))
     found = latest.select("app_id", words(F.concat_ws(" ", *TEXTS)).alias("words"))
-    # The rows already lie by app, so counting moves none of them.
-    each = found.select("app_id", F.size("words").alias("length"), F.explode("words").alias("word"))
-    return each.groupBy("app_id", "length", "word").agg(F.count(F.lit(1)).alias("uses"))
+    counted = found.select("app_id", F.array_sort("words").alias("words")).select("app_id", "words", _first_uses("words").alias("firsts"))
+    # A word is used from its first place in the sorted text up to the next word's.
+    ends = F.transform("firsts", lambda first, i: F.struct(
+        first["word"].alias("word"),
+        (F.coalesce(F.get("firsts", i + 1)["at"], F.size("words")) - first["at"]).cast("bigint").alias("uses"),
+    ))
+    return counted.select("app_id", F.size("words").alias("length"), F.inline(ends))
+
+
+def _first_uses(ordered: str) -> Column:
+    """Each different word of the sorted words in ``ordered``, with its first place."""
+    places = F.transform(ordered, lambda word, i: F.struct(word.alias("word"), i.alias("at")))
+    return F.filter(places, lambda use: (use["at"] == 0) | (use["word"] != F.get(ordered, use["at"] - 1)))
 
 
 def scored(uses: DataFrame) -> DataFrame:
@@ -88,7 +98,9 @@ def read_index(spark: SparkSession, target: str) -> DataFrame:
 def best_apps(index: DataFrame, most: int = 10) -> DataFrame:
     """For every word its ``most`` best apps by score, then by ``app_id``."""
     order = Window.partitionBy("word").orderBy(F.desc("score"), "app_id")
-    ranked = index.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    # The stored index is so compact that one task would read, and have to sort, tens of millions of rows.
+    dealt = index.repartition("word", "app_id")
+    ranked = dealt.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.select("word", "rank", "app_id", "score", "apps")
 
 

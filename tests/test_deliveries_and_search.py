@@ -130,3 +130,21 @@ def test_phrases_are_answered_from_the_stored_index(spark, scratch):
 def test_an_index_of_nothing_is_empty(spark, scratch):
     nothing = spark.createDataFrame([], APP_LISTINGS)
     assert search.best_apps(search.write_index(nothing, f"{scratch}/index")).count() == 0
+
+
+def test_index_rows_are_dealt_out_before_ranking(spark):
+    index = spark.createDataFrame([("app", n, 1.0, 20) for n in range(20)], search.INDEX)
+    best = search.best_apps(index)
+    assert [r["app_id"] for r in best.orderBy("rank").collect()] == list(range(10))
+    plan = best._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("WindowGroupLimit") < plan.index("Exchange hashpartitioning(word")
+
+
+def test_words_are_counted_within_their_text(spark):
+    texts = [(1, "b a b", None, "A c!"), (2, None, "", "?"), (None, "x", None, "x")]
+    listings = spark.createDataFrame(texts, "app_id bigint, title string, tagline string, description string").withColumn("scraped_at", F.lit(0))
+    uses = search.word_uses(listings)
+    assert sorted(map(tuple, uses.where("app_id IS NOT NULL").collect())) == [(1, 5, "a", 2), (1, 5, "b", 2), (1, 5, "c", 1)]
+    assert list(map(tuple, uses.where("app_id IS NULL").collect())) == [(None, 2, "x", 2)]
+    # No table of all words of a task is kept in memory.
+    assert "HashAggregate" not in uses._jdf.queryExecution().sparkPlan().toString()
